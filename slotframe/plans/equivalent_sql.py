@@ -52,13 +52,15 @@ valid AS (
   WHERE "Date" IS NOT NULL AND "Start" IS NOT NULL AND "End" IS NOT NULL
 )"""
 
-# Winning booking per view (Staff, Venue), entity, date and session.
-SLOTS_CTE = VALID_BOOKINGS_CTE + f""",
+def _slots_cte(views: tuple[str, ...]) -> str:
+    """Winning booking per view, entity, date and session, for the given views."""
+    entries = "\n  UNION ALL\n  ".join(
+        f"""SELECT '{v}' AS view, CAST("{v}" AS VARCHAR) AS entity, * FROM valid WHERE "{v}" IS NOT NULL""" for v in views
+    )
+    return VALID_BOOKINGS_CTE + f""",
 templates AS (SELECT view, template, CASE WHEN count_column LIKE '(%)' THEN substr(count_column, 2, length(count_column) - 2) ELSE count_column END AS count_column FROM view_templates),
 entries AS (
-  SELECT 'Staff' AS view, "Staff" AS entity, * FROM valid WHERE "Staff" IS NOT NULL
-  UNION ALL
-  SELECT 'Venue' AS view, "Venue" AS entity, * FROM valid WHERE "Venue" IS NOT NULL
+  {entries}
 ),
 ranked AS (
   SELECT *, {_SESSION} AS session,
@@ -72,8 +74,16 @@ slots AS (
     CASE WHEN t.count_column = 'Students' THEN {_head_count('"Students"')} END AS students
   FROM ranked r JOIN templates t ON t.view = r.view
   WHERE rn = 1
+),
+totals AS (
+  SELECT s.view, s.entity, CAST(trunc(sum(s.hours)) AS BIGINT) AS total_hours,
+    CAST(CASE WHEN max(t.count_column) IS NOT NULL THEN coalesce(sum(s.students), 0) END AS BIGINT) AS total_students
+  FROM slots s JOIN templates t ON t.view = s.view GROUP BY s.view, s.entity
 )"""
 
+
+SLOTS_CTE = _slots_cte(("Staff", "Venue"))
+
 DROP_FOOTER_SQL = f"""WITH {VALID_BOOKINGS_CTE} SELECT * FROM no_footer"""
 
 DISTINCT_BOOKING_ROWS_SQL = "SELECT DISTINCT * FROM bookings"
@@ -127,19 +137,12 @@ SELECT source, row_no, {_SESSION} AS session, {_HOURS} AS hours, {_head_count('"
 FROM valid"""
 
 ENTITY_TOTALS_SQL = f"""WITH {SLOTS_CTE}
-SELECT view, entity, CAST(trunc(sum(hours)) AS BIGINT) AS total_hours,
-  CAST(CASE WHEN view = 'Venue' THEN coalesce(sum(students), 0) END AS BIGINT) AS total_students
-FROM slots GROUP BY view, entity"""
+SELECT view, entity, total_hours, total_students FROM totals"""
 
-TOTAL_LABELS_SQL = f"""WITH {SLOTS_CTE},
-totals AS (
-  SELECT view, entity, CAST(trunc(sum(hours)) AS BIGINT) AS total_hours,
-    CAST(CASE WHEN view = 'Venue' THEN coalesce(sum(students), 0) END AS BIGINT) AS total_students
-  FROM slots GROUP BY view, entity
-)
+TOTAL_LABELS_SQL = f"""WITH {SLOTS_CTE}
 SELECT view, entity, 'Hours' AS metric, total_hours AS total, entity || '(Hours:' || CAST(total_hours AS VARCHAR) || ')' AS label FROM totals
 UNION ALL
-SELECT view, entity, 'Student Number', total_students, entity || '(Student Number:' || CAST(total_students AS VARCHAR) || ')' FROM totals WHERE view = 'Venue'
+SELECT view, entity, 'Student Number', total_students, entity || '(Student Number:' || CAST(total_students AS VARCHAR) || ')' FROM totals WHERE total_students IS NOT NULL
 """
 
 SLOT_CONFLICTS_SQL = f"""WITH {VALID_BOOKINGS_CTE},
@@ -256,7 +259,9 @@ docs AS (
 
 _YEAR = r"""TRY_CAST(nullif(regexp_extract(text, '(^|[^\pL\pN_])([0-9]{4})([^\pL\pN_]|$)', 2), '') AS INTEGER)"""
 
-LINES_CTE = _doc_text("page_no IN (2, 3)", "page_no") + f""",
+def _lines_cte(pages_filter: str) -> str:
+    """Trimmed lines of each document's selected text, with year and month in force."""
+    return _doc_text(pages_filter, "page_no") + f""",
 docs_y AS (SELECT doc_id, text, {_YEAR} AS year FROM docs),
 raw_lines AS (
   SELECT doc_id, year, CAST(generate_subscripts(string_split(text, chr(10)), 1) - 1 AS INTEGER) AS line_no,
@@ -270,6 +275,10 @@ lines AS (
   FROM (SELECT doc_id, year, line_no, {_strip('raw')} AS line FROM raw_lines)
 )"""
 
+
+LINES_CTE = _lines_cte("page_no IN (2, 3)")
+ALL_PAGES_LINES_CTE = _lines_cte("TRUE")
+
 DOCUMENT_LINES_SQL = f"WITH {LINES_CTE} SELECT doc_id, line_no, line, month FROM lines"
 
 SELECTED_PAGES_TEXT_SQL = "WITH " + _doc_text("page_no IN (3, 2)", "CASE page_no WHEN 3 THEN 1 ELSE 2 END") + """
@@ -324,6 +333,132 @@ SELECT doc_id, line_no, run_no, description, TRY_CAST(run AS INTEGER) AS day,
     THEN CAST(make_date(year, month_no, 1) + to_days(TRY_CAST(run AS INTEGER) - 1) AS DATE) END AS date
 FROM r"""
 
+# Timetables ---------------------------------------------------------------------------------
+
+_HOLIDAY_DATES_CTE = """
+holiday_rows AS (SELECT doc_id, description, arg_max(hdate, line_no) AS hdate FROM gh_reason WHERE reason IS NULL GROUP BY doc_id, description),
+holiday_days AS (SELECT DISTINCT hdate AS d FROM holiday_rows WHERE doc_id = 1)"""
+
+
+def _cells_sql(views: tuple[str, ...]) -> str:
+    """Dense masked timetable up to 2024-02-01 for the given views."""
+    return f"""WITH {_slots_cte(views)}, {LINES_CTE}, {_HOLIDAY_PARTS}, {_HOLIDAY_DATES_CTE},
+cal AS (
+  SELECT CAST(g.d AS DATE) AS d, s.session
+  FROM generate_series(DATE '2023-09-01', DATE '2024-02-01', INTERVAL 1 DAY) AS g(d), (VALUES ('AM'), ('PM')) AS s(session)
+),
+grid AS (SELECT t.*, c.d, c.session FROM totals t, cal c),
+placed AS (
+  SELECT g.*, s.detail AS s_detail, s.hours AS s_hours, s.students AS s_students,
+    (strftime(g.d, '%a') = 'Sun' OR g.d IN (SELECT d FROM holiday_days)) AS masked
+  FROM grid g LEFT JOIN slots s ON s.view = g.view AND s.entity = g.entity AND s.slot_date = g.d AND s.session = g.session
+),
+cells AS (
+  SELECT view, entity, d AS date, strftime(d, '%d-%b-%Y') AS date_label, session,
+    CAST(date_diff('day', DATE '2023-09-01', d) // 7 + 1 AS INTEGER) AS week, strftime(d, '%a') AS day,
+    CASE WHEN masked THEN 'PH' ELSE s_detail END AS detail,
+    CASE WHEN masked THEN NULL ELSE s_hours END AS hours,
+    CASE WHEN masked THEN NULL ELSE s_students END AS students,
+    CASE WHEN masked THEN 'public_holiday' WHEN s_detail IS NOT NULL THEN 'booking' ELSE 'empty' END AS status,
+    total_hours, total_students
+  FROM placed
+)"""
+
+
+_ALL_VIEWS = ("Gp", "Module", "Staff", "Venue")
+
+STAFF_TIMETABLE_SQL = _cells_sql(("Staff",)) + "\nSELECT * FROM cells"
+VENUE_TIMETABLE_SQL = _cells_sql(("Venue",)) + "\nSELECT * FROM cells"
+ALL_TIMETABLES_SQL = _cells_sql(_ALL_VIEWS) + "\nSELECT * FROM cells"
+
+STATUS_SUMMARY_SQL = _cells_sql(_ALL_VIEWS) + """
+SELECT view, entity, status, count(*) AS cells FROM cells GROUP BY ALL"""
+
+WEEKLY_ENTITY_HOURS_SQL = _cells_sql(_ALL_VIEWS) + """
+SELECT view, entity, week, count(*) AS sessions, CAST(sum(hours) AS DECIMAL(12,2)) AS hours
+FROM cells WHERE status = 'booking' GROUP BY ALL"""
+
+ENTITY_UTILISATION_SQL = _cells_sql(_ALL_VIEWS) + """
+SELECT view, entity, count(*) FILTER (WHERE status <> 'public_holiday') AS working,
+  count(*) FILTER (WHERE status = 'booking') AS booked,
+  CASE WHEN count(*) FILTER (WHERE status <> 'public_holiday') > 0
+    THEN CAST(count(*) FILTER (WHERE status = 'booking') AS DOUBLE) / count(*) FILTER (WHERE status <> 'public_holiday') END AS utilisation
+FROM cells GROUP BY view, entity"""
+
+FREE_SLOTS_SQL = _cells_sql(_ALL_VIEWS) + """
+SELECT view, entity, date, session, date_label, week, day FROM cells WHERE status = 'empty'"""
+
+VENUE_WEEKLY_HEAD_COUNTS_SQL = _cells_sql(("Venue",)) + """
+SELECT entity, week, count(*) AS sessions, CAST(coalesce(sum(students), 0) AS BIGINT) AS students,
+  max(students) AS peak
+FROM cells WHERE status = 'booking' GROUP BY entity, week"""
+
+BUSIEST_SESSIONS_SQL = _cells_sql(_ALL_VIEWS) + """,
+booked AS (SELECT view, date, session, count(*) AS booked FROM cells WHERE status = 'booking' GROUP BY ALL),
+top AS (SELECT *, row_number() OVER (PARTITION BY view ORDER BY booked DESC, date, session) AS rank FROM booked)
+SELECT view, CAST(rank AS INTEGER) AS rank, date, session, booked FROM top WHERE rank <= 20"""
+
+HIDDEN_BOOKINGS_SQL = f"""WITH {SLOTS_CTE}, {LINES_CTE}, {_HOLIDAY_PARTS}, {_HOLIDAY_DATES_CTE}
+SELECT view, entity, slot_date AS date, session, detail, hours,
+  CASE WHEN strftime(slot_date, '%a') = 'Sun' THEN 'weekend' ELSE 'holiday' END AS reason
+FROM slots
+WHERE slot_date BETWEEN DATE '2023-09-01' AND DATE '2024-02-01'
+  AND (strftime(slot_date, '%a') = 'Sun' OR slot_date IN (SELECT d FROM holiday_days))"""
+
+DISTINCT_HOLIDAY_DATES_SQL = f"""WITH {LINES_CTE}, {_HOLIDAY_PARTS}, {_HOLIDAY_DATES_CTE},
+d AS (SELECT DISTINCT doc_id, hdate AS date FROM holiday_rows)
+SELECT doc_id, date, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY date) AS INTEGER) AS position FROM d"""
+
+
+_ABBREVIATIONS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+_SUSPENSIONS_CTE = f"""
+sus AS (
+  SELECT doc_id, line_no, year, replace(split_part(line, '(', 1), ' - ', '-') AS head FROM lines
+  WHERE NOT contains(line, 'General holiday') AND contains(line, 'classes') AND contains(line, ':') AND year IS NOT NULL
+),
+sus_words AS (
+  SELECT *, {_strip("split_part(head, ':', 2)")} AS name, string_split(replace(head, ':', ''), ' ') AS words
+  FROM sus WHERE contains(head, ':')
+),
+sus_parts AS (
+  SELECT *, words[1] AS day_part, list_position({_ABBREVIATIONS}, lower(substr(words[2], 1, 3))) AS month_no,
+    regexp_full_match(words[1], '[0-9]+-[0-9]+') AS ranged
+  FROM sus_words WHERE length(words[2]) >= 3
+),
+sus_bounds AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(day_part, '[0-9]+') THEN TRY_CAST(day_part AS INTEGER)
+         WHEN ranged THEN TRY_CAST(split_part(day_part, '-', 1) AS INTEGER) END AS d1,
+    CASE WHEN regexp_full_match(day_part, '[0-9]+') THEN TRY_CAST(day_part AS INTEGER)
+         WHEN ranged THEN TRY_CAST(split_part(day_part, '-', 2) AS INTEGER) END AS d2
+  FROM sus_parts WHERE month_no > 0
+),
+sus_days AS (
+  SELECT *, unnest(generate_series(d1, least(d2, 31))) AS day FROM sus_bounds WHERE d1 <= d2 AND d1 <= 31
+),
+suspensions AS (
+  SELECT doc_id, line_no,
+    CASE WHEN ranged THEN name || CAST(day - d1 + 1 AS VARCHAR) ELSE name END AS description,
+    CAST(make_date(year, month_no, 1) + to_days(day - 1) AS DATE) AS sdate
+  FROM sus_days
+  WHERE day >= 1 AND month(make_date(year, month_no, 1) + to_days(day - 1)) = month_no
+)"""
+
+CLASS_SUSPENSIONS_SQL = f"""WITH {LINES_CTE}, {_SUSPENSIONS_CTE}
+SELECT doc_id, line_no, description, sdate AS date FROM suspensions"""
+
+HOLIDAY_CALENDAR_WITH_SUSPENSIONS_SQL = f"""WITH {LINES_CTE}, {_HOLIDAY_PARTS}, {_SUSPENSIONS_CTE},
+entries AS (
+  SELECT doc_id, line_no, description, hdate AS d FROM gh_reason WHERE reason IS NULL
+  UNION ALL
+  SELECT doc_id, line_no, description, sdate FROM suspensions
+)
+SELECT doc_id, description, arg_max(d, line_no) AS date FROM entries GROUP BY doc_id, description"""
+
+HOLIDAY_CALENDAR_ALL_PAGES_SQL = f"""WITH {ALL_PAGES_LINES_CTE}, {_HOLIDAY_PARTS}
+SELECT doc_id, description, arg_max(hdate, line_no) AS date FROM gh_reason WHERE reason IS NULL GROUP BY doc_id, description"""
+
 EQUIVALENT_SQL: dict[str, str] = {
     "drop_footer": DROP_FOOTER_SQL,
     "distinct_booking_rows": DISTINCT_BOOKING_ROWS_SQL,
@@ -355,4 +490,20 @@ EQUIVALENT_SQL: dict[str, str] = {
     "holiday_calendar": HOLIDAY_CALENDAR_SQL,
     "unparsed_holiday_lines": UNPARSED_HOLIDAY_LINES_SQL,
     "general_holiday_days": GENERAL_HOLIDAY_DAYS_SQL,
+    "staff_timetable": STAFF_TIMETABLE_SQL,
+    "venue_timetable": VENUE_TIMETABLE_SQL,
+    "all_timetables": ALL_TIMETABLES_SQL,
+    "build_timetables": ALL_TIMETABLES_SQL,
+    "write_timetable_views": ALL_TIMETABLES_SQL,
+    "status_summary": STATUS_SUMMARY_SQL,
+    "weekly_entity_hours": WEEKLY_ENTITY_HOURS_SQL,
+    "entity_utilisation": ENTITY_UTILISATION_SQL,
+    "free_slots": FREE_SLOTS_SQL,
+    "venue_weekly_head_counts": VENUE_WEEKLY_HEAD_COUNTS_SQL,
+    "busiest_sessions": BUSIEST_SESSIONS_SQL,
+    "hidden_bookings": HIDDEN_BOOKINGS_SQL,
+    "distinct_holiday_dates": DISTINCT_HOLIDAY_DATES_SQL,
+    "class_suspensions": CLASS_SUSPENSIONS_SQL,
+    "holiday_calendar_with_suspensions": HOLIDAY_CALENDAR_WITH_SUSPENSIONS_SQL,
+    "holiday_calendar_all_pages": HOLIDAY_CALENDAR_ALL_PAGES_SQL,
 }
