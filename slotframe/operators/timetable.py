@@ -119,9 +119,11 @@ def timetable_cells(
     ``holiday_dates`` holds at most one row per calendar day and is broadcast.
     """
     first, last = params.calendar_start, params.last_grid_date
+    # sequence() would count down for a cut-off before the start; that grid is empty.
+    days = F.sequence(F.lit(first), F.lit(last)) if last >= first else F.array().cast("array<date>")
     grid = totals.select(
         "view", "entity", "total_hours", "total_students",
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"),
+        F.explode(days).alias("date"),
     ).select(
         "view", "entity", "total_hours", "total_students", "date",
         F.explode(F.array(*[F.lit(s) for s in settings.SESSIONS])).alias("session"),
