@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotframe import settings
@@ -34,8 +34,14 @@ def drop_footer(bookings: DataFrame) -> DataFrame:
 
 def distinct_rows(bookings: DataFrame) -> DataFrame:
     """One row per ``(source, row_no)``; copies are identical, so this equals a full-row
-    distinct while hashing only the two key columns."""
-    return bookings.dropDuplicates(ROW_KEY)
+    distinct while hashing only the two key columns.
+
+    ``row_number() == 1`` plans as a group limit on both sides of the shuffle, which drops
+    copies within each input partition before anything moves and avoids the sort-based
+    aggregate that ``dropDuplicates`` needs for text columns.
+    """
+    first = Window.partitionBy(*ROW_KEY).orderBy("row_no")
+    return bookings.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def has_when(df: DataFrame | None = None) -> Column:
@@ -43,11 +49,19 @@ def has_when(df: DataFrame | None = None) -> Column:
     return F.col("Date").isNotNull() & F.col("Start").isNotNull() & F.col("End").isNotNull()
 
 
+def usable_rows(bookings: DataFrame) -> DataFrame:
+    """Rows with a date and both times, without footers; exact copies are still there.
+
+    Steps that pick one booking per slot can take these directly: copies tie and give
+    the same answer, so the full rows need not be shuffled to remove them first.
+    """
+    return bookings.where(has_when()).join(footer_rows(bookings), ROW_KEY, "left_anti")
+
+
 def valid_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings that take part in a timetable: no footers, repeats once, with a date and
     both times. Values are kept exactly as stored."""
-    kept = distinct_rows(bookings.where(has_when()))
-    return kept.join(footer_rows(bookings), ROW_KEY, "left_anti")
+    return distinct_rows(usable_rows(bookings))
 
 
 def rejected_bookings(bookings: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from slotframe import settings
 from slotframe.functions import scalars
-from slotframe.operators.bookings import ROW_KEY
+from slotframe.operators.bookings import ROW_KEY, distinct_rows
 from slotframe.operators.ranking import dense_position
 
 SLOT_KEY = ["view", "entity", "date", "session"]
@@ -110,10 +110,14 @@ def payload_columns(specs: Sequence[ViewSpec], available: Sequence[str]) -> list
     return [c for c in dict.fromkeys(names) if c not in ROW_KEY]
 
 
-def describe_winners(won: DataFrame, valid: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
-    """Attach detail, hours and head count to winning slots by joining back to the bookings."""
-    available = set(valid.columns)
-    payload = valid.select(*ROW_KEY, *payload_columns(specs, valid.columns))
+def describe_winners(won: DataFrame, rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
+    """Attach detail, hours and head count to winning slots by joining back to the bookings.
+
+    Copies of a row are dropped from the narrow payload (the columns the templates use)
+    in the same hash partitioning as the join, so they cost no extra shuffle.
+    """
+    available = set(rows.columns)
+    payload = distinct_rows(rows.select(*ROW_KEY, *payload_columns(specs, rows.columns)))
     detail = _per_view(specs, lambda s: scalars.render_template(s.template, available))
     students = _per_view(
         specs,
@@ -131,20 +135,25 @@ def describe_winners(won: DataFrame, valid: DataFrame, specs: Sequence[ViewSpec]
     )
 
 
-def booking_slots(valid: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
+def booking_slots(rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
     """Winning booking per view, entity, date and session, with description, hours and head
-    count (head count only for views that name a count column)."""
-    won = winners(view_entries(valid, [s.view for s in specs]))
-    return describe_winners(won, valid, specs)
+    count (head count only for views that name a count column).
+
+    ``rows`` are bookings without footers and with a date and both times; exact copies
+    may remain (see ``bookings.usable_rows``): they tie, so any copy gives the answer.
+    """
+    won = winners(view_entries(rows, [s.view for s in specs]))
+    return describe_winners(won, rows, specs)
 
 
-def slot_conflicts(valid: DataFrame, views: Sequence[str]) -> DataFrame:
+def slot_conflicts(rows: DataFrame, views: Sequence[str]) -> DataFrame:
     """Every booking overridden by another one of the same entity and session, with its winner.
 
-    Both sides of the join are hash-partitioned on the slot key, and adaptive execution
-    splits a slot holding many bookings across tasks.
+    Copies are removed from the narrow entries only. Both sides of the join are
+    hash-partitioned on the slot key, and adaptive execution splits a slot holding many
+    bookings across tasks.
     """
-    entries = view_entries(valid, views)
+    entries = view_entries(rows, views).distinct()
     won = winners(entries).select(
         *SLOT_KEY, F.col("source").alias("winner_source"), F.col("row_no").alias("winner_row_no")
     )
@@ -155,10 +164,10 @@ def slot_conflicts(valid: DataFrame, views: Sequence[str]) -> DataFrame:
     )
 
 
-def entity_order(valid: DataFrame, views: Sequence[str], rows_per_range: int | None = None) -> DataFrame:
+def entity_order(rows: DataFrame, views: Sequence[str], rows_per_range: int | None = None) -> DataFrame:
     """Position of each entity within its view by first appearance: earliest date, morning
-    before afternoon, then source order. Not alphabetical."""
-    entries = view_entries(valid, views)
+    before afternoon, then source order. Not alphabetical. Copies in ``rows`` do not matter."""
+    entries = view_entries(rows, views)
     first = entries.groupBy("view", "entity").agg(
         F.min(F.struct(
             F.col("date").alias("date"),

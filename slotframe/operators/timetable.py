@@ -3,7 +3,7 @@
 The canonical result is the long ``cells`` table: one row per view, entity and calendar
 session up to the cut-off. It is generated per entity with ``explode(sequence(...))``
 rather than a join against the calendar, and each entity's totals ride along from the
-totals table, so the only join on the large side is the one that places winners.
+totals aggregate, so the only join on the large side is the one that places winners.
 """
 
 from __future__ import annotations
@@ -51,26 +51,29 @@ def session_calendar(spark: SparkSession, start: dt.date, end: dt.date | None =
     ).select("date", "date_label", "session", "week", "day")
 
 
-def entity_totals(slots: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
-    """Per view and entity: exact sum of hours truncated toward zero, and the sum of head
-    counts (0 when all are null) for views with a count column, else null.
-
-    Totals cover every date: inside or outside the calendar, masked or after the cut-off.
-    """
+def _total_columns(specs: Sequence[ViewSpec]):
+    """Aggregates giving an entity's totals, and the projections that finish them."""
     counted = [s.view for s in specs if s.count_column]
-    sums = slots.groupBy("view", "entity").agg(
-        F.sum("hours").alias("_hours"),
-        F.sum("students").alias("_students"),
-    )
+    sums = [F.sum("hours").alias("_hours"), F.sum("students").alias("_students")]
     students = (
         F.when(F.col("view").isin(*counted), F.coalesce(F.col("_students"), F.lit(0)))
         if counted else F.lit(None)
     )
-    return sums.select(
-        "view", "entity",
+    finish = [
         F.col("_hours").cast("bigint").alias("total_hours"),
         students.cast("bigint").alias("total_students"),
-    )
+    ]
+    return sums, finish
+
+
+def entity_totals(slots: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
+    """Per view and entity: exact sum of hours truncated toward zero, and the sum of head
+    counts (0 when all are null) for views with a count column, else null.
+
+    Totals cover every date: inside or outside the calendar, masked or after the cut-off.
+    """
+    sums, finish = _total_columns(specs)
+    return slots.groupBy("view", "entity").agg(*sums).select("view", "entity", *finish)
 
 
 def total_labels(totals: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
@@ -106,19 +109,31 @@ def classify(detail_col) -> "F.Column":
     )
 
 
+def _copartition_on_entity(df: DataFrame) -> DataFrame:
+    """Hash-partition by (view, entity) when the session lets a join reuse a partitioning
+    on a subset of its keys; otherwise leave the plan to the planner."""
+    conf = df.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    return df.repartition("view", "entity") if conf.lower() == "false" else df
+
+
 def timetable_cells(
     slots: DataFrame,
-    totals: DataFrame,
+    specs: Sequence[ViewSpec],
     holiday_dates: DataFrame,
     params: settings.TimetableSettings,
 ) -> DataFrame:
-    """Dense, masked timetable: every entity of ``totals`` times every calendar session from
+    """Dense, masked timetable: every entity of ``slots`` times every calendar session from
     the calendar start up to the cut-off, with the winner's detail, hours and head count,
     'PH' on weekend days and holiday dates, a status, and the entity's totals.
 
-    ``holiday_dates`` holds at most one row per calendar day and is broadcast.
+    The grid is generated next to each entity's totals row with ``explode``, so it is
+    hash-partitioned by (view, entity) as the totals aggregate left it. The winners are
+    partitioned the same way and the join places them without moving the grid. After
+    winner selection an entity holds at most two rows per day, so these partitions carry
+    no hot key. ``holiday_dates`` (at most one row per calendar day) is broadcast.
     """
     first, last = params.calendar_start, params.last_grid_date
+    totals = entity_totals(slots, specs)
     # sequence() would count down for a cut-off before the start; that grid is empty.
     days = F.sequence(F.lit(first), F.lit(last)) if last >= first else F.array().cast("array<date>")
     grid = totals.select(
@@ -128,21 +143,19 @@ def timetable_cells(
         "view", "entity", "total_hours", "total_students", "date",
         F.explode(F.array(*[F.lit(s) for s in settings.SESSIONS])).alias("session"),
     )
-    shown = slots.where(F.col("date").between(F.lit(first), F.lit(last))).select(
-        *SLOT_KEY, F.col("detail").alias("_detail"), F.col("hours").alias("_hours"), F.col("students").alias("_students")
+    shown = _copartition_on_entity(
+        slots.where(F.col("date").between(F.lit(first), F.lit(last))).select(
+            *SLOT_KEY, F.col("detail").alias("_detail"), F.col("hours").alias("_hours"),
+            F.col("students").alias("_students"),
+        )
     )
     marked = F.broadcast(holiday_dates.select("date").withColumn("_holiday", F.lit(True)))
     placed = grid.join(shown, SLOT_KEY, "left").join(marked, "date", "left")
-    masked = (
-        F.col("_holiday").isNotNull()
-        | scalars.day_name(F.col("date")).isin(*params.weekend_days)
-    )
+    masked = F.col("_holiday").isNotNull() | scalars.day_name(F.col("date")).isin(*params.weekend_days)
     detail = F.when(masked, F.lit(settings.PUBLIC_HOLIDAY_MARK)).otherwise(F.col("_detail"))
+    labels = calendar_columns(F.col("date"), params.calendar_start)
     return placed.select(
-        "view", "entity", "date",
-        *calendar_columns(F.col("date"), params.calendar_start)[:1],
-        "session",
-        *calendar_columns(F.col("date"), params.calendar_start)[1:],
+        "view", "entity", "date", labels[0], "session", labels[1], labels[2],
         detail.alias("detail"),
         F.when(~masked, F.col("_hours")).cast("decimal(6,2)").alias("hours"),
         F.when(~masked, F.col("_students")).cast("int").alias("students"),

@@ -38,8 +38,12 @@ def _specs(spark, base_dir, views=None):
     return sl.view_specs(src.read_view_templates(spark, base_dir), views)
 
 
+def _usable(spark, base_dir):
+    return bk.usable_rows(_bookings(spark, base_dir))
+
+
 def _slots(spark, base_dir, views=SLOT_VIEWS):
-    return sl.booking_slots(_valid(spark, base_dir), _specs(spark, base_dir, views))
+    return sl.booking_slots(_usable(spark, base_dir), _specs(spark, base_dir, views))
 
 
 def _parts(spark, base_dir, views=None, params=DEFAULTS):
@@ -146,7 +150,7 @@ def booking_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     specs = _specs(spark, base_dir, SLOT_VIEWS)
-    return tt.entity_totals(sl.booking_slots(_valid(spark, base_dir), specs), specs)
+    return tt.entity_totals(sl.booking_slots(_usable(spark, base_dir), specs), specs)
 
 
 def staff_timetable(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,12 +191,12 @@ def write_timetable_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def total_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     specs = _specs(spark, base_dir, SLOT_VIEWS)
-    totals = tt.entity_totals(sl.booking_slots(_valid(spark, base_dir), specs), specs)
+    totals = tt.entity_totals(sl.booking_slots(_usable(spark, base_dir), specs), specs)
     return tt.total_labels(totals, specs)
 
 
 def entity_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sl.entity_order(_valid(spark, base_dir), SLOT_VIEWS)
+    return sl.entity_order(_usable(spark, base_dir), SLOT_VIEWS)
 
 
 def slots_outside_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,7 +207,7 @@ def slots_outside_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slot_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sl.slot_conflicts(_valid(spark, base_dir), SLOT_VIEWS)
+    return sl.slot_conflicts(_usable(spark, base_dir), SLOT_VIEWS)
 
 
 def hidden_bookings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ class TimetableParts:
     """The intermediate tables of one build, for reuse by reports and writers."""
 
     specs: list[sl.ViewSpec]
-    valid: DataFrame
+    usable: DataFrame
     slots: DataFrame
     totals: DataFrame
     holidays: DataFrame
@@ -45,13 +45,13 @@ def build_parts(
     """Plan every table of a timetable build for the given views (all templated views by
     default), sharing one pass over the bookings."""
     specs = sl.view_specs(view_templates, views if views is not None else params.views, params.max_views)
-    valid = bk.valid_bookings(bookings)
-    slots = sl.booking_slots(valid, specs)
+    usable = bk.usable_rows(bookings)
+    slots = sl.booking_slots(usable, specs)
     totals = tt.entity_totals(slots, specs)
     holidays = holidays_for(calendar_pages, params)
     dates = hol.holiday_dates(holidays, params.holiday_documents, params.calendar_start, params.last_grid_date)
-    cells = tt.timetable_cells(slots, totals, dates, params)
-    return TimetableParts(specs, valid, slots, totals, holidays, dates, cells)
+    cells = tt.timetable_cells(slots, specs, dates, params)
+    return TimetableParts(specs, usable, slots, totals, holidays, dates, cells)
 
 
 def all_timetables(

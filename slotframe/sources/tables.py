@@ -72,8 +72,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan that arrives in fewer partitions than the session's cores.
+
+    A small or unsplittable file (one Parquet row group) is read by one task, and every
+    step before the first shuffle would run there alone. Large inputs already arrive in
+    many partitions and are left untouched. Hashing on the row key lets later steps keyed
+    on it reuse the partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "bookings")
+    return spread(read_table(spark, base_dir, "bookings"), ["source", "row_no"])
 
 
 def read_booking_files(spark: SparkSession, base_dir: str) -> DataFrame:
