@@ -13,15 +13,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotframe import settings
 from slotframe.functions import scalars
 from slotframe.operators.slots import SLOT_KEY, ViewSpec
 
-CELL_COLUMNS = [
-    "view", "entity", "date", "date_label", "session", "week", "day",
-    "detail", "hours", "students", "status", "total_hours", "total_students",
-]
+CELL_SCHEMA = T.StructType([
+    T.StructField("view", T.StringType()),
+    T.StructField("entity", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("date_label", T.StringType()),
+    T.StructField("session", T.StringType()),
+    T.StructField("week", T.IntegerType()),
+    T.StructField("day", T.StringType()),
+    T.StructField("detail", T.StringType()),
+    T.StructField("hours", T.DecimalType(6, 2)),
+    T.StructField("students", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("total_hours", T.LongType()),
+    T.StructField("total_students", T.LongType()),
+])
+CELL_COLUMNS = CELL_SCHEMA.fieldNames()
 
 
 def calendar_columns(date_col, start: dt.date):

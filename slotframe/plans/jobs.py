@@ -168,17 +168,15 @@ def all_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole run: audit headers, set aside rejected rows, extract holidays, build every
     view's timetable and totals, and write them all; returns the timetable as written."""
-    raw = _bookings(spark, base_dir)
-    files = src.read_booking_files(spark, base_dir)
-    out = job_dir(spark, "build_timetables")
-    parts = _parts(spark, base_dir)
-    write_table(bk.missing_columns(files), f"{out}/header_audit")
-    write_table(bk.rejected_bookings(raw), f"{out}/rejects")
-    write_table(parts.holidays, f"{out}/holidays")
-    totals = parts.totals.join(tt.total_labels(parts.totals, parts.specs), ["view", "entity"], "left")
-    write_table(totals, f"{out}/totals", ["view"])
-    write_views(parts.cells, f"{out}/timetable")
-    return read_back(spark, f"{out}/timetable", parts.cells.schema, tt.CELL_COLUMNS)
+    paths = plans.run_timetables(
+        _bookings(spark, base_dir),
+        src.read_booking_files(spark, base_dir),
+        src.read_view_templates(spark, base_dir),
+        src.read_calendar_pages(spark, base_dir),
+        job_dir(spark, "build_timetables"),
+        DEFAULTS,
+    )
+    return read_back(spark, paths["timetable"], tt.CELL_SCHEMA, tt.CELL_COLUMNS)
 
 
 def write_timetable_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,7 +184,7 @@ def write_timetable_views(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = _parts(spark, base_dir).cells
     path = job_dir(spark, "write_timetable_views", "timetable")
     write_views(cells, path)
-    return read_back(spark, path, cells.schema, tt.CELL_COLUMNS)
+    return read_back(spark, path, tt.CELL_SCHEMA, tt.CELL_COLUMNS)
 
 
 def total_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from slotframe import settings
+from slotframe.sinks.tables import write_table, write_views
 from slotframe.operators import bookings as bk
 from slotframe.operators import holidays as hol
 from slotframe.operators import slots as sl
@@ -73,3 +74,35 @@ def staff_timetable(bookings, view_templates, calendar_pages, params=settings.Ti
 def venue_timetable(bookings, view_templates, calendar_pages, params=settings.TimetableSettings()) -> DataFrame:
     """The per-room timetable, with head counts."""
     return all_timetables(bookings, view_templates, calendar_pages, params, ["Venue"])
+
+
+def run_timetables(
+    bookings: DataFrame,
+    booking_files: DataFrame,
+    view_templates: DataFrame,
+    calendar_pages: DataFrame,
+    out_dir: str,
+    params: settings.TimetableSettings = settings.TimetableSettings(),
+) -> dict[str, str]:
+    """The whole run, written under ``out_dir``: header audit, rejected rows, holidays,
+    winning slots, totals with header labels, and the timetable partitioned by view.
+
+    The winning slots are written once and read back, which cuts the lineage: totals and
+    timetable both start from that table instead of recomputing winners. Every output is
+    overwritten, so a rerun over the same input gives the same outputs.
+    """
+    spark = bookings.sparkSession
+    specs = sl.view_specs(view_templates, params.views, params.max_views)
+    paths = {name: f"{out_dir}/{name}" for name in ("header_audit", "rejects", "holidays", "slots", "totals", "timetable")}
+    write_table(bk.missing_columns(booking_files), paths["header_audit"])
+    write_table(bk.rejected_bookings(bookings), paths["rejects"])
+    write_table(holidays_for(calendar_pages, params), paths["holidays"])
+    write_table(sl.booking_slots(bk.usable_rows(bookings), specs), paths["slots"])
+    slots = spark.read.parquet(paths["slots"])
+    holidays = spark.read.parquet(paths["holidays"])
+    totals = tt.entity_totals(slots, specs)
+    labelled = totals.join(tt.total_labels(totals, specs), ["view", "entity"], "left")
+    write_table(labelled, paths["totals"], ["view"])
+    dates = hol.holiday_dates(holidays, params.holiday_documents, params.calendar_start, params.last_grid_date)
+    write_views(tt.timetable_cells(slots, specs, dates, params), paths["timetable"])
+    return paths
