@@ -459,6 +459,12 @@ SELECT doc_id, description, arg_max(d, line_no) AS date FROM entries GROUP BY do
 HOLIDAY_CALENDAR_ALL_PAGES_SQL = f"""WITH {ALL_PAGES_LINES_CTE}, {_HOLIDAY_PARTS}
 SELECT doc_id, description, arg_max(hdate, line_no) AS date FROM gh_reason WHERE reason IS NULL GROUP BY doc_id, description"""
 
+DAILY_LOAD_COUNTS_SQL = """
+WITH k AS (SELECT DISTINCT source, row_no, CAST(loaded_at AS DATE) AS day FROM bookings)
+SELECT CAST(day AS TIMESTAMP) AS window_start, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY AS window_end,
+  count(DISTINCT source) AS files, count(*) AS rows
+FROM k GROUP BY day"""
+
 EQUIVALENT_SQL: dict[str, str] = {
     "drop_footer": DROP_FOOTER_SQL,
     "distinct_booking_rows": DISTINCT_BOOKING_ROWS_SQL,
