@@ -19,6 +19,7 @@ from slotframe.operators import slots as sl
 from slotframe.operators import timetable as tt
 from slotframe.plans import timetables as plans
 from slotframe.session import job_dir
+from slotframe.sinks import grids
 from slotframe.sinks.tables import read_back, write_table, write_views
 from slotframe.sources import tables as src
 
@@ -298,3 +299,42 @@ def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     return sk.frequent_values(_valid(spark, base_dir), "Venue", 0.01, "venue")
+
+
+# Wide grids ---------------------------------------------------------------------------
+
+
+def _wide(spark: SparkSession, base_dir: str, view: str, with_students: bool) -> DataFrame:
+    parts = _parts(spark, base_dir, [view])
+    order = sl.entity_order(parts.usable, [view])
+    return grids.wide_timetable(parts.cells, order, parts.totals, view, with_students)
+
+
+def staff_timetable_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-person grid: a row per session, a description and an hours column per person."""
+    return _wide(spark, base_dir, "Staff", False)
+
+
+def venue_timetable_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-room grid with description, hours and head-count columns per room."""
+    return _wide(spark, base_dir, "Venue", True)
+
+
+def booked_grid_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one CSV grid of booked slots per view; return, per view, what was read back:
+    its folder, data rows, columns and the header's first entity columns."""
+    usable = _usable(spark, base_dir)
+    specs = _specs(spark, base_dir, SLOT_VIEWS)
+    slots = sl.booking_slots(usable, specs)
+    order = sl.entity_order(usable, SLOT_VIEWS)
+    root = job_dir(spark, "booked_grid_csv")
+    summaries = []
+    for spec in specs:
+        path = grids.view_folder(root, spec.view)
+        grids.write_csv(grids.booked_grid(slots, order, spec.view, bool(spec.count_column)), path)
+        back = grids.read_csv(spark, path)
+        header = list(back.first())
+        summaries.append((spec.view, path, back.count() - 1, len(header), header[:4]))
+    return spark.createDataFrame(
+        summaries, "view string, path string, rows bigint, columns int, first_columns array<string>"
+    )
