@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotframe import settings
 from slotframe.operators import bookings as bk
 from slotframe.operators import holidays as hol
+from slotframe.operators import imputation as imp
 from slotframe.operators import reports as rp
 from slotframe.operators import sketches as sk
 from slotframe.operators import slots as sl
@@ -297,6 +298,11 @@ def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return sk.approx_quantiles(_slots(spark, base_dir))
 
 
+def head_count_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Room bookings without a readable head count, with a predicted one and its basis."""
+    return imp.impute_head_counts(_valid(spark, base_dir))
+
+
 def approx_top_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     return sk.frequent_values(_valid(spark, base_dir), "Venue", 0.01, "venue")
 
