@@ -49,13 +49,26 @@ def has_when(df: DataFrame | None = None) -> Column:
     return F.col("Date").isNotNull() & F.col("Start").isNotNull() & F.col("End").isNotNull()
 
 
+def dated_footers(bookings: DataFrame) -> DataFrame:
+    """Footers that carry a date and both times: the only footers a filter on those
+    columns does not already remove.
+
+    Found by the same per-file partial aggregate as the footers themselves; usually few,
+    so adaptive execution can broadcast them instead of shuffling the bookings.
+    """
+    per_file = bookings.groupBy("source").agg(
+        F.max("row_no").alias("row_no"), F.max_by(has_when(), F.col("row_no")).alias("_dated")
+    )
+    return per_file.where(F.col("_dated")).select(*ROW_KEY)
+
+
 def usable_rows(bookings: DataFrame) -> DataFrame:
     """Rows with a date and both times, without footers; exact copies are still there.
 
     Steps that pick one booking per slot can take these directly: copies tie and give
     the same answer, so the full rows need not be shuffled to remove them first.
     """
-    return bookings.where(has_when()).join(footer_rows(bookings), ROW_KEY, "left_anti")
+    return bookings.where(has_when()).join(dated_footers(bookings), ROW_KEY, "left_anti")
 
 
 def valid_bookings(bookings: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def rejected_bookings(bookings: DataFrame) -> DataFrame:
     missing = F.array_compact(F.array(*[
         F.when(F.col(c).isNull(), F.lit(c)) for c in WHEN_COLUMNS
     ]))
-    lacking = bookings.where(~has_when()).select(*ROW_KEY, *WHEN_COLUMNS).dropDuplicates(ROW_KEY)
+    lacking = bookings.where(~has_when()).select(*ROW_KEY, *WHEN_COLUMNS).distinct()
     return (
         lacking.join(footer_rows(bookings), ROW_KEY, "left_anti")
         .select(*ROW_KEY, missing.alias("missing"))

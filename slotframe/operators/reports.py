@@ -6,7 +6,6 @@ except where the result itself is one row per view.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -239,7 +238,7 @@ def ingest_summary(bookings: DataFrame, booking_files: DataFrame, missing: DataF
         F.count(F.lit(1)).alias("loaded_rows"), F.max("row_no").alias("footer_row_no")
     )
     footers = footer_rows(bookings).withColumn("_footer", F.lit(True))
-    distinct = bookings.dropDuplicates(ROW_KEY).join(footers, ROW_KEY, "left")
+    distinct = bookings.select(*ROW_KEY, "Date", "Start", "End").distinct().join(footers, ROW_KEY, "left")
     kinds = distinct.groupBy("source").agg(
         F.count(F.lit(1)).alias("_distinct"),
         F.count(F.when(F.col("_footer").isNull() & ~has_when(), 1)).alias("rejected_rows"),
@@ -258,7 +257,3 @@ def ingest_summary(bookings: DataFrame, booking_files: DataFrame, missing: DataF
         F.coalesce("missing_columns", F.lit(0)).cast("bigint").alias("missing_columns"),
     )
 
-
-def week_start(calendar_start: dt.date, week: int) -> dt.date:
-    """First day of an academic week."""
-    return calendar_start + dt.timedelta(days=7 * (week - 1))
