@@ -1,7 +1,8 @@
 """Reports over bookings, winning slots and timetable cells.
 
-All are aggregations or filters; groups are keyed by entity or slot, never by view alone,
-except where the result itself is one row per view.
+All are aggregations or filters keyed by entity or slot. A window keyed by view alone runs
+only over bounded inputs: top-k ranks (a group limit keeps k rows per view in each
+partition before the shuffle) and booked slots (at most two per day spanned).
 """
 
 from __future__ import annotations
