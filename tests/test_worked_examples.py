@@ -295,3 +295,17 @@ def test_footer_and_repeats(spark):
     more = spark.createDataFrame([lacking, footer], BOOKINGS_SCHEMA)
     rejects = bk.rejected_bookings(bookings.unionByName(more)).collect()
     assert [(r.source, r.row_no, sorted(r.missing)) for r in rejects] == [("dept/b.xlsx", 4, ["Date", "End"])]
+
+
+def test_select_required_lists_every_missing_column(spark):
+    df = spark.createDataFrame([("a.xlsx", 1, "x")], "source string, row_no bigint, Subject string")
+    with pytest.raises(ValueError, match="Start, End, Task"):
+        bk.select_required(df)
+    kept = bk.select_required(df, ["Subject"], views=["Subject"])
+    assert kept.columns == ["source", "row_no", "Subject"]
+
+
+def test_fill_blanks_touches_text_columns_only(spark):
+    df = spark.createDataFrame([(None, None, None)], "Task string, Gp string, Start int")
+    row = bk.fill_blanks(df, ["Task", "Start"]).first()
+    assert (row.Task, row.Gp, row.Start) == ("", None, None)
