@@ -122,13 +122,6 @@ def classify(detail_col) -> "F.Column":
     )
 
 
-def _copartition_on_entity(df: DataFrame) -> DataFrame:
-    """Hash-partition by (view, entity) when the session lets a join reuse a partitioning
-    on a subset of its keys; otherwise leave the plan to the planner."""
-    conf = df.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true")
-    return df.repartition("view", "entity") if conf.lower() == "false" else df
-
-
 def timetable_cells(
     slots: DataFrame,
     specs: Sequence[ViewSpec],
@@ -146,6 +139,9 @@ def timetable_cells(
     no hot key. ``holiday_dates`` (at most one row per calendar day) is broadcast.
     """
     first, last = params.calendar_start, params.last_grid_date
+    # One exchange on (view, entity) feeds both the totals and the winners placed below;
+    # the same shuffle output is reused, so winners are computed once.
+    slots = slots.repartition("view", "entity")
     totals = entity_totals(slots, specs)
     # sequence() would count down for a cut-off before the start; that grid is empty.
     days = F.sequence(F.lit(first), F.lit(last)) if last >= first else F.array().cast("array<date>")
@@ -156,11 +152,9 @@ def timetable_cells(
         "view", "entity", "total_hours", "total_students", "date",
         F.explode(F.array(*[F.lit(s) for s in settings.SESSIONS])).alias("session"),
     )
-    shown = _copartition_on_entity(
-        slots.where(F.col("date").between(F.lit(first), F.lit(last))).select(
-            *SLOT_KEY, F.col("detail").alias("_detail"), F.col("hours").alias("_hours"),
-            F.col("students").alias("_students"),
-        )
+    shown = slots.where(F.col("date").between(F.lit(first), F.lit(last))).select(
+        *SLOT_KEY, F.col("detail").alias("_detail"), F.col("hours").alias("_hours"),
+        F.col("students").alias("_students"),
     )
     marked = F.broadcast(holiday_dates.select("date").withColumn("_holiday", F.lit(True)))
     placed = grid.join(shown, SLOT_KEY, "left").join(marked, "date", "left")

@@ -67,12 +67,15 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], schema: T.Struc
 LIVE = "_live"
 
 
-def replace_buckets(rows: DataFrame, path: str, buckets: Sequence[int], schema: T.StructType) -> None:
+def replace_buckets(
+    rows: DataFrame, path: str, buckets: Sequence[int], schema: T.StructType, reads_itself: bool = True
+) -> None:
     """Make the stored buckets ``buckets`` hold exactly ``rows`` (which carry ``bucket``).
 
     Each rewritten bucket also gets one tombstone row, so a bucket that ends up empty is
-    still overwritten. ``rows`` is checkpointed first, so the write never reads the folder
-    it overwrites, and the dynamic overwrite swaps the buckets in when the job commits.
+    still overwritten. When ``rows`` is computed from the table it replaces, it is
+    checkpointed first, so the write never reads the folder it overwrites. The dynamic
+    overwrite swaps the buckets in when the job commits.
     """
     spark = rows.sparkSession
     names = schema.fieldNames()
@@ -82,7 +85,9 @@ def replace_buckets(rows: DataFrame, path: str, buckets: Sequence[int], schema:
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != BUCKET],
         BUCKET,
     ).select(*names).withColumn(LIVE, F.lit(False))
-    frozen = live.unionByName(tombstones).checkpoint(eager=True)
+    frozen = live.unionByName(tombstones)
+    if reads_itself:
+        frozen = frozen.checkpoint(eager=True)
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
