@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotframe import settings
 from slotframe.functions import scalars
 from slotframe.operators.bookings import ROW_KEY
-from slotframe.operators.ranking import dense_position
+from slotframe.operators.ranking import dense_position, prior_max
 
 
 def hidden_bookings(slots: DataFrame, holiday_dates: DataFrame, params: settings.TimetableSettings) -> DataFrame:
@@ -258,3 +258,31 @@ def ingest_summary(bookings: DataFrame, booking_files: DataFrame, missing: DataF
         F.coalesce("missing_columns", F.lit(0)).cast("bigint").alias("missing_columns"),
     )
 
+
+
+def overlapping_bookings(valid: DataFrame, views: Sequence[str], rows_per_range: int | None = None) -> DataFrame:
+    """Bookings of one person or room whose time overlaps an earlier-starting booking of
+    the same entity on the same day, whatever their sessions or files. Each is listed with
+    the earlier booking that ends last, and the minutes they share.
+
+    The latest-row rule of the timetable keeps one booking per session, so such clashes
+    never show there. Bookings whose end is not after their start take no part.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(v).alias("view"), F.col(v).alias("entity")) for v in views]))
+    rows = (
+        valid.where(F.col("End") > F.col("Start"))
+        .select(*ROW_KEY, F.col("Date").alias("date"), "Start", "End", pairs.alias("_p"))
+        .select("_p.view", "_p.entity", "date", *ROW_KEY, "Start", "End")
+        .where(F.col("entity").isNotNull())
+    )
+    latest_end = F.struct(F.col("End").alias("end"), F.col("source").alias("source"), F.col("row_no").alias("row_no"))
+    kwargs = {"rows_per_range": rows_per_range} if rows_per_range else {}
+    with_prior = prior_max(
+        rows, ["view", "entity", "date"], ["Start", "End", "source", "row_no"], latest_end, "_prior", **kwargs
+    )
+    return with_prior.where(F.col("Start") < F.col("_prior.end")).select(
+        "view", "entity", "date", *ROW_KEY, "Start", "End",
+        F.col("_prior.source").alias("overlaps_source"),
+        F.col("_prior.row_no").alias("overlaps_row_no"),
+        (F.least(F.col("End"), F.col("_prior.end")) - F.col("Start")).cast("int").alias("overlap_minutes"),
+    )

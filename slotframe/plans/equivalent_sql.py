@@ -465,6 +465,23 @@ SELECT CAST(day AS TIMESTAMP) AS window_start, CAST(day AS TIMESTAMP) + INTERVAL
   count(DISTINCT source) AS files, count(*) AS rows
 FROM k GROUP BY day"""
 
+OVERLAPPING_BOOKINGS_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+e AS (
+  SELECT 'Staff' AS view, "Staff" AS entity, "Date" AS d, source, row_no, "Start", "End" FROM valid WHERE "Staff" IS NOT NULL
+  UNION ALL
+  SELECT 'Venue', "Venue", "Date", source, row_no, "Start", "End" FROM valid WHERE "Venue" IS NOT NULL
+),
+p AS (
+  SELECT *, max({{'end': "End", 'source': source, 'row_no': row_no}}) OVER (
+    PARTITION BY view, entity, d ORDER BY "Start", "End", source, row_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM e WHERE "End" > "Start"
+)
+SELECT view, entity, d AS date, source, row_no, "Start", "End", prior.source AS overlaps_source,
+  prior.row_no AS overlaps_row_no, CAST(least("End", prior."end") - "Start" AS INTEGER) AS overlap_minutes
+FROM p WHERE "Start" < prior."end"
+"""
+
 EQUIVALENT_SQL: dict[str, str] = {
     "drop_footer": DROP_FOOTER_SQL,
     "distinct_booking_rows": DISTINCT_BOOKING_ROWS_SQL,
@@ -512,4 +529,5 @@ EQUIVALENT_SQL: dict[str, str] = {
     "class_suspensions": CLASS_SUSPENSIONS_SQL,
     "holiday_calendar_with_suspensions": HOLIDAY_CALENDAR_WITH_SUSPENSIONS_SQL,
     "holiday_calendar_all_pages": HOLIDAY_CALENDAR_ALL_PAGES_SQL,
+    "overlapping_bookings": OVERLAPPING_BOOKINGS_SQL,
 }

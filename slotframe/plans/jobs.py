@@ -283,6 +283,11 @@ def entity_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.entity_name_variants(bk.distinct_rows(bk.drop_footer(_bookings(spark, base_dir))), SLOT_VIEWS)
 
 
+def overlapping_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and rooms booked into overlapping times on one day, across sessions and files."""
+    return rp.overlapping_bookings(_valid(spark, base_dir), SLOT_VIEWS)
+
+
 def late_loaded_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.late_loaded_bookings(_valid(spark, base_dir))
 

@@ -110,3 +110,24 @@ def test_wide_grid_matches_long_cells(spark, small_dir, name):
         values = dict(zip(wide.columns, row))
         for entity in entities:
             assert values[entity] == cells[(values["Date"], values["Session"], entity)]
+
+
+def test_overlapping_bookings_by_ranges_match_all_pairs(spark, odd_dir):
+    """Every listed booking overlaps some earlier-starting booking of its entity that day,
+    and every such booking is listed, whether the rows form one key range or many."""
+    valid = bk.valid_bookings(src.read_bookings(spark, odd_dir))
+    rows = valid.select("source", "row_no", "Date", "Start", "End", "Staff", "Venue").collect()
+    expected = set()
+    for view in ("Staff", "Venue"):
+        groups = collections.defaultdict(list)
+        for r in rows:
+            if r[view] is not None and r.End > r.Start:
+                groups[(r[view], r.Date)].append((r.Start, r.End, r.source, r.row_no))
+        for items in groups.values():
+            items.sort()
+            for i, (start, end, source, row_no) in enumerate(items):
+                if any(other[1] > start for other in items[:i]):
+                    expected.add((view, source, row_no))
+    for per_range in (None, 300):
+        got = rp.overlapping_bookings(valid, ["Staff", "Venue"], rows_per_range=per_range)
+        assert {(r.view, r.source, r.row_no) for r in got.collect()} == expected
