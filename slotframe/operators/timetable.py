@@ -122,6 +122,22 @@ def classify(detail_col) -> "F.Column":
     )
 
 
+def grid_days(spark: SparkSession, holiday_dates: DataFrame, params: settings.TimetableSettings) -> DataFrame:
+    """One row per grid day: display label, week, weekday, and whether the day is masked
+    (a weekend day or a holiday date)."""
+    first, last = params.calendar_start, params.last_grid_date
+    if last < first:
+        dates = spark.range(0).select(F.lit(first).alias("date"))
+    else:
+        dates = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    holidays = holiday_dates.select("date").distinct().withColumn("_holiday", F.lit(True))
+    labelled = dates.join(holidays, "date", "left").select(
+        "date", *calendar_columns(F.col("date"), params.calendar_start),
+        (F.col("_holiday").isNotNull() | scalars.day_name(F.col("date")).isin(*params.weekend_days)).alias("_masked"),
+    )
+    return labelled
+
+
 def timetable_cells(
     slots: DataFrame,
     specs: Sequence[ViewSpec],
@@ -156,13 +172,14 @@ def timetable_cells(
         *SLOT_KEY, F.col("detail").alias("_detail"), F.col("hours").alias("_hours"),
         F.col("students").alias("_students"),
     )
-    marked = F.broadcast(holiday_dates.select("date").withColumn("_holiday", F.lit(True)))
-    placed = grid.join(shown, SLOT_KEY, "left").join(marked, "date", "left")
-    masked = F.col("_holiday").isNotNull() | scalars.day_name(F.col("date")).isin(*params.weekend_days)
+    # Labels and the mask depend on the date alone: computed once per grid day (a fixed
+    # number of rows) and broadcast, instead of formatting dates for every cell.
+    days = grid_days(grid.sparkSession, holiday_dates, params)
+    placed = grid.join(shown, SLOT_KEY, "left").join(F.broadcast(days), "date")
+    masked = F.col("_masked")
     detail = F.when(masked, F.lit(settings.PUBLIC_HOLIDAY_MARK)).otherwise(F.col("_detail"))
-    labels = calendar_columns(F.col("date"), params.calendar_start)
     return placed.select(
-        "view", "entity", "date", labels[0], "session", labels[1], labels[2],
+        "view", "entity", "date", "date_label", "session", "week", "day",
         detail.alias("detail"),
         F.when(~masked, F.col("_hours")).cast("decimal(6,2)").alias("hours"),
         F.when(~masked, F.col("_students")).cast("int").alias("students"),
