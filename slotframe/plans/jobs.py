@@ -8,7 +8,6 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotframe import settings
 from slotframe.operators import bookings as bk
