@@ -117,6 +117,11 @@ def select_required(
     return bookings.select(*names)
 
 
+def drop_unassigned(bookings: DataFrame, view: str) -> DataFrame:
+    """Rows whose view column is set; a row without one still counts in other views."""
+    return bookings.where(F.col(view).isNotNull())
+
+
 def fill_blanks(bookings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls in the given text columns by the empty string."""
     text = [c for c, t in bookings.dtypes if c in set(columns) and t == "string"]

@@ -122,6 +122,49 @@ def classify(detail_col) -> "F.Column":
     )
 
 
+def is_weekend(date_col, weekend_days) -> "F.Column":
+    """True on the named weekdays ('Sun', 'Sat', ...)."""
+    d = F.col(date_col) if isinstance(date_col, str) else date_col
+    return scalars.day_name(d).isin(*weekend_days)
+
+
+def mask_days(cells: DataFrame, holiday_dates: DataFrame, weekend_days) -> DataFrame:
+    """Mark every cell of a weekend day or holiday date 'PH', booked or not, clearing its
+    hours and head count. ``holiday_dates`` must be bounded (one row per date at most)."""
+    marked = F.broadcast(holiday_dates.select("date").distinct().withColumn("_holiday", F.lit(True)))
+    joined = cells.join(marked, "date", "left")
+    masked = F.col("_holiday").isNotNull() | is_weekend("date", weekend_days)
+    return joined.select(
+        *[
+            F.when(masked, F.lit(settings.PUBLIC_HOLIDAY_MARK)).otherwise(F.col(c)).alias(c) if c == "detail"
+            else F.when(~masked, F.col(c)).alias(c) if c in ("hours", "students")
+            else F.col(c)
+            for c in cells.columns
+        ]
+    )
+
+
+def up_to(cells: DataFrame, cutoff) -> DataFrame:
+    """Cells up to and including both sessions of the cut-off date."""
+    return cells.where(F.col("date") <= F.lit(cutoff))
+
+
+def calendar_date(params: settings.TimetableSettings) -> "F.Column":
+    """True for dates from the calendar start up to, not including, the calendar end."""
+    last = params.calendar_end - dt.timedelta(days=1)
+    return F.col("date").between(F.lit(params.calendar_start), F.lit(last))
+
+
+def inside_calendar(slots: DataFrame, params: settings.TimetableSettings) -> DataFrame:
+    """Slots whose date is a calendar date."""
+    return slots.where(calendar_date(params))
+
+
+def in_slot_order(df: DataFrame) -> DataFrame:
+    """Rows ordered by date, morning before afternoon (never by the display label)."""
+    return df.orderBy(F.col("date"), scalars.session_rank("session"))
+
+
 def grid_days(spark: SparkSession, holiday_dates: DataFrame, params: settings.TimetableSettings) -> DataFrame:
     """One row per grid day: display label, week, weekday, and whether the day is masked
     (a weekend day or a holiday date)."""
@@ -133,7 +176,7 @@ def grid_days(spark: SparkSession, holiday_dates: DataFrame, params: settings.Ti
     holidays = holiday_dates.select("date").distinct().withColumn("_holiday", F.lit(True))
     labelled = dates.join(holidays, "date", "left").select(
         "date", *calendar_columns(F.col("date"), params.calendar_start),
-        (F.col("_holiday").isNotNull() | scalars.day_name(F.col("date")).isin(*params.weekend_days)).alias("_masked"),
+        (F.col("_holiday").isNotNull() | is_weekend("date", params.weekend_days)).alias("_masked"),
     )
     return labelled
 
@@ -190,9 +233,4 @@ def timetable_cells(
 
 def slots_outside_calendar(slots: DataFrame, params: settings.TimetableSettings) -> DataFrame:
     """Booked sessions of each view whose date is not a calendar date."""
-    last = params.calendar_end - dt.timedelta(days=1)
-    return (
-        slots.where(~F.col("date").between(F.lit(params.calendar_start), F.lit(last)))
-        .select("view", "date", "session")
-        .distinct()
-    )
+    return slots.where(~calendar_date(params)).select("view", "date", "session").distinct()

@@ -309,3 +309,26 @@ def test_fill_blanks_touches_text_columns_only(spark):
     df = spark.createDataFrame([(None, None, None)], "Task string, Gp string, Start int")
     row = bk.fill_blanks(df, ["Task", "Start"]).first()
     assert (row.Task, row.Gp, row.Start) == ("", None, None)
+
+
+def test_named_timetable_steps(spark):
+    cells = spark.createDataFrame(
+        [
+            ("Staff", "Lee", dt.date(2023, 9, 3), "AM", "x", 1.0, 3),
+            ("Staff", "Lee", dt.date(2023, 9, 4), "PM", "y", 2.0, None),
+            ("Staff", "Lee", dt.date(2023, 9, 4), "AM", None, None, None),
+            ("Staff", "Lee", dt.date(2024, 2, 2), "AM", "z", 1.5, 4),
+        ],
+        "view string, entity string, date date, session string, detail string, hours double, students int",
+    )
+    holidays = spark.createDataFrame([(dt.date(2024, 2, 2),), (dt.date(2024, 2, 2),)], "date date")
+    masked = {(r.date, r.session): (r.detail, r.hours, r.students) for r in tt.mask_days(cells, holidays, ["Sun"]).collect()}
+    assert masked[(dt.date(2023, 9, 3), "AM")] == ("PH", None, None)
+    assert masked[(dt.date(2024, 2, 2), "AM")] == ("PH", None, None)
+    assert masked[(dt.date(2023, 9, 4), "PM")] == ("y", 2.0, None)
+    assert tt.up_to(cells, dt.date(2024, 2, 1)).count() == 3
+    ordered = [(r.date, r.session) for r in tt.in_slot_order(cells).collect()]
+    assert ordered[1:3] == [(dt.date(2023, 9, 4), "AM"), (dt.date(2023, 9, 4), "PM")]
+    params = settings.TimetableSettings(calendar_start=dt.date(2023, 9, 4), calendar_end=dt.date(2024, 2, 2))
+    assert tt.inside_calendar(cells, params).count() == 2
+    assert bk.drop_unassigned(cells.withColumnRenamed("detail", "Staff"), "Staff").count() == 3
