@@ -47,7 +47,15 @@ def _slots(spark, base_dir, views=SLOT_VIEWS):
     return sl.booking_slots(_usable(spark, base_dir), _specs(spark, base_dir, views))
 
 
+def _allow_entity_copartition(spark: SparkSession) -> None:
+    """Let the timetable join reuse the (view, entity) partitioning of its grid instead of
+    reshuffling the dense cells on all four slot keys. After winner selection an entity
+    holds at most two rows per day, so that partitioning carries no hot key."""
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def _parts(spark, base_dir, views=None, params=DEFAULTS):
+    _allow_entity_copartition(spark)
     return plans.build_parts(
         _bookings(spark, base_dir),
         src.read_view_templates(spark, base_dir),
@@ -169,6 +177,7 @@ def all_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole run: audit headers, set aside rejected rows, extract holidays, build every
     view's timetable and totals, and write them all; returns the timetable as written."""
+    _allow_entity_copartition(spark)
     paths = plans.run_timetables(
         _bookings(spark, base_dir),
         src.read_booking_files(spark, base_dir),
