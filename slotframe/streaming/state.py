@@ -49,18 +49,22 @@ def in_buckets(df: DataFrame, buckets: Sequence[int]) -> DataFrame:
     return df.where(F.col(BUCKET).isin(*buckets))
 
 
-def append_new(batch: DataFrame, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def append_new(
+    batch: DataFrame, path: str, keys: Sequence[str], schema: T.StructType, buckets: Sequence[int] | None = None
+) -> DataFrame:
     """Append rows whose key is not yet stored; returns the rows appended.
 
-    Only the buckets present in ``batch`` are read for the anti-join.
+    Only the buckets present in ``batch`` (or the ``buckets`` given) are read for the
+    anti-join.
     """
     spark = batch.sparkSession
-    buckets = touched_buckets(batch)
+    buckets = touched_buckets(batch) if buckets is None else list(buckets)
     if not buckets:
         return batch
     stored = in_buckets(read_or_empty(spark, path, schema), buckets).select(BUCKET, *keys)
     fresh = batch.join(stored, [BUCKET, *keys], "left_anti")
-    fresh.select(*schema.fieldNames()).write.mode("append").partitionBy(BUCKET).parquet(path)
+    # Rows of one bucket go to one task, so each bucket gets one new file per batch.
+    fresh.select(*schema.fieldNames()).repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
     return fresh
 
 
@@ -89,7 +93,7 @@ def replace_buckets(
     if reads_itself:
         frozen = frozen.checkpoint(eager=True)
     (
-        frozen.write.mode("overwrite")
+        frozen.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
