@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
+# Buckets of a state table. The count is fixed for the life of a state folder (rows are
+# found by their bucket), so pick it once for the data size: about one bucket per few
+# hundred megabytes of state.
 DEFAULT_BUCKETS = 64
 
 
