@@ -482,6 +482,10 @@ SELECT view, entity, d AS date, source, row_no, "Start", "End", prior.source AS
 FROM p WHERE "Start" < prior."end"
 """
 
+APPROX_TOP_VENUES_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+c AS (SELECT "Venue" AS venue, count(*) AS n FROM valid WHERE "Venue" IS NOT NULL GROUP BY 1)
+SELECT venue, CAST(n AS DOUBLE) AS estimate FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)"""
+
 EQUIVALENT_SQL: dict[str, str] = {
     "drop_footer": DROP_FOOTER_SQL,
     "distinct_booking_rows": DISTINCT_BOOKING_ROWS_SQL,
@@ -530,4 +534,5 @@ EQUIVALENT_SQL: dict[str, str] = {
     "holiday_calendar_with_suspensions": HOLIDAY_CALENDAR_WITH_SUSPENSIONS_SQL,
     "holiday_calendar_all_pages": HOLIDAY_CALENDAR_ALL_PAGES_SQL,
     "overlapping_bookings": OVERLAPPING_BOOKINGS_SQL,
+    "approx_top_venues": APPROX_TOP_VENUES_SQL,
 }
