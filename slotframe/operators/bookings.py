@@ -49,17 +49,29 @@ def has_when(df: DataFrame | None = None) -> Column:
     return F.col("Date").isNotNull() & F.col("Start").isNotNull() & F.col("End").isNotNull()
 
 
-def dated_footers(bookings: DataFrame) -> DataFrame:
-    """Footers that carry a date and both times: the only footers a filter on those
-    columns does not already remove.
+def footers_where(bookings: DataFrame, condition: Column) -> DataFrame:
+    """Footers whose row meets ``condition``: the only footers that a filter on the same
+    condition does not already remove.
 
-    Found by the same per-file partial aggregate as the footers themselves; usually few,
-    so adaptive execution can broadcast them instead of shuffling the bookings.
+    Found by the same per-file partial aggregate as the footers themselves. Footers are
+    mostly empty rows, so these are usually few and adaptive execution can broadcast them
+    instead of shuffling the bookings.
     """
     per_file = bookings.groupBy("source").agg(
-        F.max("row_no").alias("row_no"), F.max_by(has_when(), F.col("row_no")).alias("_dated")
+        F.max("row_no").alias("row_no"), F.max_by(condition, F.col("row_no")).alias("_meets")
     )
-    return per_file.where(F.col("_dated")).select(*ROW_KEY)
+    return per_file.where(F.col("_meets")).select(*ROW_KEY)
+
+
+def rows_where(bookings: DataFrame, condition: Column) -> DataFrame:
+    """Rows meeting ``condition``, without footers (copies kept): the same rows as
+    filtering ``drop_footer(bookings)``, with a smaller join."""
+    return bookings.where(condition).join(footers_where(bookings, condition), ROW_KEY, "left_anti")
+
+
+def dated_footers(bookings: DataFrame) -> DataFrame:
+    """Footers that carry a date and both times."""
+    return footers_where(bookings, has_when())
 
 
 def usable_rows(bookings: DataFrame) -> DataFrame:
@@ -68,7 +80,7 @@ def usable_rows(bookings: DataFrame) -> DataFrame:
     Steps that pick one booking per slot can take these directly: copies tie and give
     the same answer, so the full rows need not be shuffled to remove them first.
     """
-    return bookings.where(has_when()).join(dated_footers(bookings), ROW_KEY, "left_anti")
+    return rows_where(bookings, has_when())
 
 
 def valid_bookings(bookings: DataFrame) -> DataFrame:

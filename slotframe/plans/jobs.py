@@ -8,6 +8,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotframe import settings
 from slotframe.operators import bookings as bk
@@ -263,8 +264,14 @@ def busiest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.busiest_sessions(all_timetables(spark, base_dir), 20)
 
 
+def _named(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-footer rows naming a person or a room (copies kept)."""
+    named = F.col("Staff").isNotNull() | F.col("Venue").isNotNull()
+    return bk.rows_where(_bookings(spark, base_dir), named)
+
+
 def distinct_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.distinct_entities(bk.drop_footer(_bookings(spark, base_dir)), SLOT_VIEWS)
+    return rp.distinct_entities(_named(spark, base_dir), SLOT_VIEWS)
 
 
 def slot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,7 +287,8 @@ def invalid_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bad_head_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.bad_head_counts(bk.distinct_rows(bk.drop_footer(_bookings(spark, base_dir))))
+    counted = bk.rows_where(_bookings(spark, base_dir), F.col("Students").isNotNull())
+    return rp.bad_head_counts(bk.distinct_rows(counted))
 
 
 def weekday_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,7 +296,7 @@ def weekday_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.entity_name_variants(bk.distinct_rows(bk.drop_footer(_bookings(spark, base_dir))), SLOT_VIEWS)
+    return rp.entity_name_variants(bk.distinct_rows(_named(spark, base_dir)), SLOT_VIEWS)
 
 
 def overlapping_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,7 +312,7 @@ def late_loaded_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sk.approx_distinct_entities(bk.drop_footer(_bookings(spark, base_dir)), SLOT_VIEWS)
+    return sk.approx_distinct_entities(_named(spark, base_dir), SLOT_VIEWS)
 
 
 def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
