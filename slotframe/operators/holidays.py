@@ -31,13 +31,21 @@ def _month_abbreviations() -> Column:
     return F.array(*[F.lit(m) for m in settings.MONTH_ABBREVIATIONS])
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per document page; repeated page rows are identical copies. ``row_number``
+    drops copies within each input partition before the shuffle, without a sort-based
+    aggregate over the page text."""
+    first = Window.partitionBy("doc_id", "page_no").orderBy("page_no")
+    return pages.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def select_pages(pages: DataFrame, page_numbers: Sequence[int] | None = None) -> DataFrame:
     """Per document, the text of the listed pages in list order joined with nothing between.
 
     ``None`` takes every page in page order. Repeated page rows count once; null or absent
     pages add nothing. Documents with no listed non-null page give no row.
     """
-    distinct = pages.dropDuplicates(["doc_id", "page_no"]).where(F.col("text").isNotNull())
+    distinct = distinct_pages(pages.where(F.col("text").isNotNull()))
     if page_numbers is None:
         ordered = distinct.withColumn("_order", F.col("page_no"))
     else:
