@@ -286,3 +286,62 @@ def overlapping_bookings(valid: DataFrame, views: Sequence[str], rows_per_range:
         F.col("_prior.row_no").alias("overlaps_row_no"),
         (F.least(F.col("End"), F.col("_prior.end")) - F.col("Start")).cast("int").alias("overlap_minutes"),
     )
+
+
+def booked_cells(slots: DataFrame, days: DataFrame) -> DataFrame:
+    """The cells a timetable shows as bookings, without building the dense grid: winners on
+    grid days that are not masked, with the day's label, week and weekday.
+
+    ``days`` is the per-day table of the grid (one row per day, broadcast).
+    """
+    shown = slots.join(F.broadcast(days.where(~F.col("_masked"))), "date")
+    return shown.select(
+        "view", "entity", "date", "date_label", "session", "week", "day", "detail", "hours", "students",
+        F.lit(settings.STATUS_BOOKING).alias("status"),
+    )
+
+
+def status_counts(slots: DataFrame, totals: DataFrame, days: DataFrame) -> DataFrame:
+    """Cells per view, entity and status, as the dense timetable would count them.
+
+    Every entity has two cells per grid day; masked days are public holidays for all, the
+    booked cells are counted from the winners, and the rest are empty.
+    """
+    grid = days.agg(
+        (F.count(F.lit(1)) * 2).alias("slots"),
+        (F.count(F.when(F.col("_masked"), 1)) * 2).alias("masked"),
+    ).select(F.struct("slots", "masked")).scalar()
+    booked = booked_cells(slots, days).groupBy("view", "entity").agg(F.count(F.lit(1)).alias("_booked"))
+    per_entity = totals.select("view", "entity").join(booked, ["view", "entity"], "left").select(
+        "view", "entity", F.coalesce(F.col("_booked"), F.lit(0)).alias("booked"),
+        grid["slots"].alias("slots"), grid["masked"].alias("masked"),
+    )
+    return per_entity
+
+
+def status_summary_from_slots(slots: DataFrame, totals: DataFrame, days: DataFrame) -> DataFrame:
+    """``status_summary`` computed from winners and grid days."""
+    counts = status_counts(slots, totals, days)
+    statuses = F.explode(F.array(
+        F.struct(F.lit(settings.STATUS_PUBLIC_HOLIDAY).alias("status"), F.col("masked").alias("cells")),
+        F.struct(F.lit(settings.STATUS_BOOKING).alias("status"), F.col("booked").alias("cells")),
+        F.struct(
+            F.lit(settings.STATUS_EMPTY).alias("status"),
+            (F.col("slots") - F.col("masked") - F.col("booked")).alias("cells"),
+        ),
+    ))
+    return (
+        counts.select("view", "entity", statuses.alias("_s"))
+        .select("view", "entity", "_s.status", F.col("_s.cells").cast("bigint").alias("cells"))
+        .where(F.col("cells") > 0)
+    )
+
+
+def utilisation_from_slots(slots: DataFrame, totals: DataFrame, days: DataFrame) -> DataFrame:
+    """``entity_utilisation`` computed from winners and grid days."""
+    counts = status_counts(slots, totals, days)
+    working = (F.col("slots") - F.col("masked")).cast("bigint")
+    return counts.select(
+        "view", "entity", working.alias("working"), F.col("booked").cast("bigint").alias("booked"),
+        F.when(working > 0, F.col("booked").cast("double") / working.cast("double")).alias("utilisation"),
+    )

@@ -224,12 +224,22 @@ def hidden_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.hidden_bookings(parts.slots, parts.holiday_dates, DEFAULTS)
 
 
+def _shown(spark: SparkSession, base_dir: str, views=None):
+    """Winners, totals and the per-day grid table: what the reports on shown cells need,
+    without the dense grid."""
+    parts = _parts(spark, base_dir, views)
+    days = tt.grid_days(spark, parts.holiday_dates, DEFAULTS)
+    return parts.slots, parts.totals, days
+
+
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.status_summary(all_timetables(spark, base_dir))
+    """Cells per view, entity and status, counted without building the dense timetable."""
+    return rp.status_summary_from_slots(*_shown(spark, base_dir))
 
 
 def weekly_entity_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.weekly_entity_hours(all_timetables(spark, base_dir))
+    slots, _, days = _shown(spark, base_dir)
+    return rp.weekly_entity_hours(rp.booked_cells(slots, days))
 
 
 def monthly_entity_hours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,7 +247,7 @@ def monthly_entity_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.entity_utilisation(all_timetables(spark, base_dir))
+    return rp.utilisation_from_slots(*_shown(spark, base_dir))
 
 
 def free_slots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,7 +255,8 @@ def free_slots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_weekly_head_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.weekly_head_counts(venue_timetable(spark, base_dir))
+    slots, _, days = _shown(spark, base_dir, ["Venue"])
+    return rp.weekly_head_counts(rp.booked_cells(slots, days))
 
 
 def staff_venue_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,7 +272,8 @@ def top_entities_by_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def busiest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.busiest_sessions(all_timetables(spark, base_dir), 20)
+    slots, _, days = _shown(spark, base_dir)
+    return rp.busiest_sessions(rp.booked_cells(slots, days), 20)
 
 
 def _named(spark: SparkSession, base_dir: str) -> DataFrame:
