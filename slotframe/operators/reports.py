@@ -295,8 +295,9 @@ def booked_cells(slots: DataFrame, days: DataFrame) -> DataFrame:
     ``days`` is the per-day table of the grid (one row per day, broadcast).
     """
     shown = slots.join(F.broadcast(days.where(~F.col("_masked"))), "date")
+    detail = F.col("detail") if "detail" in slots.columns else F.lit(None).cast("string")
     return shown.select(
-        "view", "entity", "date", "date_label", "session", "week", "day", "detail", "hours", "students",
+        "view", "entity", "date", "date_label", "session", "week", "day", detail.alias("detail"), "hours", "students",
         F.lit(settings.STATUS_BOOKING).alias("status"),
     )
 

@@ -61,8 +61,9 @@ def view_specs(
     return [specs[v] for v in views]
 
 
-def view_entries(valid: DataFrame, views: Sequence[str]) -> DataFrame:
-    """One narrow row per booking and view whose view column is not null.
+def view_entries(valid: DataFrame, views: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """One narrow row per booking and view whose view column is not null, keeping the
+    ``carry`` columns as they are.
 
     The entity is the view column's exact value: case and spaces matter.
     """
@@ -77,9 +78,13 @@ def view_entries(valid: DataFrame, views: Sequence[str]) -> DataFrame:
             *ROW_KEY,
             F.col("Date").alias("date"),
             scalars.session_of("Start").alias("session"),
+            *[F.col(c).alias(f"_carry_{c}") for c in carry],
             pairs.alias("_pair"),
         )
-        .select("_pair.view", "_pair.entity", "date", "session", *ROW_KEY)
+        .select(
+            "_pair.view", "_pair.entity", "date", "session", *ROW_KEY,
+            *[F.col(f"_carry_{c}").alias(c) for c in carry],
+        )
         .where(F.col("entity").isNotNull())
     )
 
@@ -169,6 +174,23 @@ def described_entries(rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
     )
 
 
+def slot_measures(rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
+    """Winning slots with hours and head count but no description: the winners carry the
+    times and head-count text they need, so no join back to the full bookings is made.
+
+    Columns: view, entity, date, session, source, row_no, hours, students.
+    """
+    counted = {s.view: s.count_column for s in specs if s.count_column and s.count_column in rows.columns}
+    carry = ["Start", "End", *sorted(set(counted.values()))]
+    won = winners(view_entries(rows, [s.view for s in specs], carry))
+    students = _per_view(specs, lambda s: scalars.parse_head_count(counted[s.view]) if s.view in counted else None)
+    return won.select(
+        *SLOT_KEY, *ROW_KEY,
+        scalars.duration_hours("Start", "End").alias("hours"),
+        (students if students is not None else F.lit(None)).cast("int").alias("students"),
+    )
+
+
 def booking_slots(rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
     """Winning booking per view, entity, date and session, with description, hours and head
     count (head count only for views that name a count column).

@@ -48,6 +48,11 @@ def _slots(spark, base_dir, views=SLOT_VIEWS):
     return sl.booking_slots(_usable(spark, base_dir), _specs(spark, base_dir, views))
 
 
+def _measures(spark, base_dir, views=SLOT_VIEWS):
+    """Winning slots without descriptions, for jobs that only count, sum or order them."""
+    return sl.slot_measures(_usable(spark, base_dir), _specs(spark, base_dir, views))
+
+
 def _allow_entity_copartition(spark: SparkSession) -> None:
     """Let the timetable join reuse the (view, entity) partitioning of its grid instead of
     reshuffling the dense cells on all four slot keys. After winner selection an entity
@@ -160,7 +165,7 @@ def booking_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     specs = _specs(spark, base_dir, SLOT_VIEWS)
-    return tt.entity_totals(sl.booking_slots(_usable(spark, base_dir), specs), specs)
+    return tt.entity_totals(sl.slot_measures(_usable(spark, base_dir), specs), specs)
 
 
 def staff_timetable(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,7 +205,7 @@ def write_timetable_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def total_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     specs = _specs(spark, base_dir, SLOT_VIEWS)
-    totals = tt.entity_totals(sl.booking_slots(_usable(spark, base_dir), specs), specs)
+    totals = tt.entity_totals(sl.slot_measures(_usable(spark, base_dir), specs), specs)
     return tt.total_labels(totals, specs)
 
 
@@ -209,7 +214,7 @@ def entity_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slots_outside_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tt.slots_outside_calendar(_slots(spark, base_dir), DEFAULTS)
+    return tt.slots_outside_calendar(_measures(spark, base_dir), DEFAULTS)
 
 
 # Reports ------------------------------------------------------------------------------
@@ -225,11 +230,13 @@ def hidden_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _shown(spark: SparkSession, base_dir: str, views=None):
-    """Winners, totals and the per-day grid table: what the reports on shown cells need,
-    without the dense grid."""
-    parts = _parts(spark, base_dir, views)
-    days = tt.grid_days(spark, parts.holiday_dates, DEFAULTS)
-    return parts.slots, parts.totals, days
+    """Winners (without descriptions), totals and the per-day grid table: what the reports
+    on shown cells need, without the dense grid."""
+    specs = _specs(spark, base_dir, views)
+    slots = sl.slot_measures(_usable(spark, base_dir), specs)
+    holidays = plans.holidays_for(src.read_calendar_pages(spark, base_dir), DEFAULTS)
+    dates = hol.holiday_dates(holidays, DEFAULTS.holiday_documents, DEFAULTS.calendar_start, DEFAULTS.last_grid_date)
+    return slots, tt.entity_totals(slots, specs), tt.grid_days(spark, dates, DEFAULTS)
 
 
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,7 +250,7 @@ def weekly_entity_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_entity_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.monthly_entity_hours(_slots(spark, base_dir))
+    return rp.monthly_entity_hours(_measures(spark, base_dir))
 
 
 def entity_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,11 +271,11 @@ def staff_venue_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_first_last_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.entity_first_last_dates(_slots(spark, base_dir))
+    return rp.entity_first_last_dates(_measures(spark, base_dir))
 
 
 def top_entities_by_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.top_entities_by_hours(_slots(spark, base_dir), 10)
+    return rp.top_entities_by_hours(_measures(spark, base_dir), 10)
 
 
 def busiest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,7 +298,7 @@ def slot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slot_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.slot_positions(_slots(spark, base_dir))
+    return rp.slot_positions(_measures(spark, base_dir))
 
 
 def invalid_durations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,7 +335,7 @@ def approx_distinct_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sk.approx_quantiles(_slots(spark, base_dir))
+    return sk.approx_quantiles(_measures(spark, base_dir))
 
 
 def head_count_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
