@@ -371,9 +371,10 @@ def booked_grid_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     its folder, data rows, columns and the header's first entity columns."""
     usable = _usable(spark, base_dir)
     specs = _specs(spark, base_dir, SLOT_VIEWS)
-    slots = sl.booking_slots(usable, specs)
-    order = sl.entity_order(usable, SLOT_VIEWS)
     root = job_dir(spark, "booked_grid_csv")
+    # Every view's grid reads the same winners; write them once to the shared folder.
+    slots = sl.booking_slots(usable, specs).checkpoint()
+    order = sl.entity_order(usable, SLOT_VIEWS).checkpoint()
     summaries = []
     for spec in specs:
         path = grids.view_folder(root, spec.view)
