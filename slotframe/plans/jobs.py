@@ -352,8 +352,12 @@ def approx_top_venues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _wide(spark: SparkSession, base_dir: str, view: str, with_students: bool) -> DataFrame:
     parts = _parts(spark, base_dir, [view])
+    # The header labels and the grid both start from the winners; write them once.
+    slots = parts.slots.checkpoint()
+    totals = tt.entity_totals(slots, parts.specs)
+    cells = tt.timetable_cells(slots, parts.specs, parts.holiday_dates, DEFAULTS)
     order = sl.entity_order(parts.usable, [view])
-    return grids.wide_timetable(parts.cells, order, parts.totals, view, with_students)
+    return grids.wide_timetable(cells, order, totals, view, with_students)
 
 
 def staff_timetable_wide(spark: SparkSession, base_dir: str) -> DataFrame:
