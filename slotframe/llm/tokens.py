@@ -69,12 +69,17 @@ class TextEncoder:
         self.pieces = _Known(self._piece)
 
     def _piece(self, piece: str) -> bytes:
-        shown = piece.encode().decode("latin-1").translate(self.characters)
+        if piece.isascii() and piece.isprintable():  # of these bytes, only the space is not shown as is
+            shown = piece.replace(" ", "Ġ")
+        else:
+            shown = piece.encode().decode("latin-1").translate(self.characters)
         return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def _word(self, key: str) -> bytes:
         """Ids of a key of ``words``: a word after a space, a line break and a word, or, after
         a null character, any piece of text as it stands."""
+        if key == "\0":
+            return b""
         word = key[1:] if key[0] == "\0" else key if key[0] == "\n" else " " + key
         ascii_word = word.isascii() and word[0] in " \n" and " " not in word[1:]
         plain = word[1:].isprintable() if ascii_word else _PLAIN.fullmatch(word)
@@ -101,4 +106,4 @@ class TextEncoder:
         known = self.words
         if _UNSAFE.search(text):
             return b"".join([known["\0" + part] for part in _CUT.split(text) if part])
-        return b"".join([known[w] for w in ("\0" + text.replace("\n", " \n")).split(" ") if w != "\0"])
+        return b"".join(map(known.__getitem__, ("\0" + text.replace("\n", " \n")).split(" ")))
