@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotframe.llm.shared import stored
-from slotframe.llm.tokens import TextEncoder, tokenizer_path
+from slotframe.llm.tokens import task_encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -38,7 +38,7 @@ def document_pieces(docs: DataFrame, definition: str, limit: int = SEQUENCE_TOKE
     """Token pieces of every document: its ids, then the end id, cut only beyond ``limit``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
+        encoder = task_encoder(definition)
         tail = np.array([end], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slotframe.llm.packing import read_definition
 from slotframe.llm.shared import stored
-from slotframe.llm.tokens import TextEncoder
+from slotframe.llm.tokens import task_encoder
 
 END_TOKEN = 1
 TOKENIZER = "word_bpe_49k.json"
@@ -97,7 +97,7 @@ def write_token_files(docs: DataFrame, definition: str, end: int = END_TOKEN, na
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tail = TextEncoder(definition), np.array([end], "<u4").tobytes()
+        encoder, tail = task_encoder(definition), np.array([end], "<u4").tobytes()
         part, segment, ids, names = 0, 0, [], []
 
         def flush() -> pa.RecordBatch:

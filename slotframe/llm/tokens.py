@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable
+from types import ModuleType
 
 # A space or line break before one of these characters always starts a new word for
 # byte-level and word-end BPE alike, so a text may be cut there without changing its ids.
@@ -19,7 +21,8 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SHORT_FORMS = "'s|'t|'re|'ve|'m|'ll|'d"
 _BYTE_LEVEL = re.compile(f"{_SHORT_FORMS}| ?[{_LETTERS}]+| ?[0-9]+| ?[^ \\n{_LETTERS}0-9]+|\\n")
 _WORD_END = re.compile(f"{_SHORT_FORMS}|[{_LETTERS}]+|[0-9]|[^ \\n{_LETTERS}0-9]+")
-MAX_WORDS = 600_000
+MAX_WORDS = 900_000
+MAX_PIECES = 600_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -101,9 +104,21 @@ class TextEncoder:
             return b""
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        if len(self.pieces) > MAX_WORDS:
+        if len(self.pieces) > MAX_PIECES:
             self.pieces.clear()
         known = self.words
         if _UNSAFE.search(text):
             return b"".join([known["\0" + part] for part in _CUT.split(text) if part])
         return b"".join(map(known.__getitem__, ("\0" + text.replace("\n", " \n")).split(" ")))
+
+
+def task_encoder(definition: str) -> TextEncoder:
+    """The encoder for a definition, kept with its tables for later tasks of the same worker.
+
+    Spark reuses its Python workers, but sends functions anew with every task; only what hangs on
+    an imported module outlives a task.
+    """
+    kept = sys.modules.setdefault("_slotframe_task_encoders", ModuleType("_slotframe_task_encoders"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.encoder = definition, TextEncoder(definition)
+    return kept.encoder
