@@ -22,7 +22,7 @@ MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
 MAX_STEPS = 40
 TOLERANCE = 1e-4
-GROUP_DOCS = 20_000
+GROUP_DOCS = 1_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -70,7 +70,9 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
         rate = _rate("multiplier", "size", "mean", max_copies)
         words = F.col("n") * F.col("size") * rate
         slope = words * (1 - rate / max_copies) * F.col("size") / F.col("mean")
-        sums = counts.join(state.filter("not done"), "source_key").groupBy("source_key").agg(F.sum(words).alias("words"), F.sum(slope).alias("slope"))
+        # Decimal sums do not depend on the order of rows, so reruns take the same steps.
+        exact = [F.sum(c.cast("decimal(28,6)")).cast("double").alias(n) for c, n in ((words, "words"), (slope, "slope"))]
+        sums = counts.join(state.filter("not done"), "source_key").groupBy("source_key").agg(*exact)
         next_state = state.join(sums, "source_key", "left")
         over = F.col("words") > F.col("target")
         near = F.coalesce(F.abs(F.col("words") - F.col("target")) <= TOLERANCE * F.col("target"), F.lit(True))

@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotframe.llm.shared import stored
+
 MIN_PAGES = 8  # fewer pages of a host cannot show what is constant
 MAX_CONSTANT = 0.1  # distinct texts per page up to which a node is part of the template
 
@@ -214,7 +216,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     without a readable host are one group of their own.
     """
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host().alias("host"))
-    joined = rows.join(host_templates(pages), "host", "left")
+    joined = rows.join(stored(host_templates(pages), "host-templates"), "host", "left")
     texts = joined.select("page_id", "url", F.arrow_udf(_content, "string")("html", "constant").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
