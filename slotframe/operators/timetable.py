@@ -191,42 +191,43 @@ def timetable_cells(
     the calendar start up to the cut-off, with the winner's detail, hours and head count,
     'PH' on weekend days and holiday dates, a status, and the entity's totals.
 
-    The grid is generated next to each entity's totals row with ``explode``, so it is
-    hash-partitioned by (view, entity) as the totals aggregate left it. The winners are
-    partitioned the same way and the join places them without moving the grid. After
-    winner selection an entity holds at most two rows per day, so these partitions carry
-    no hot key. ``holiday_dates`` (at most one row per calendar day) is broadcast.
+    One aggregate per entity gives its totals and its winners inside the grid, at most one per
+    grid session; the sessions are then generated from that row and each looks its winner up.
+    So winners are chosen and moved once, and the grid is never shuffled. ``holiday_dates`` (at
+    most one row per calendar day) is broadcast.
     """
     first, last = params.calendar_start, params.last_grid_date
-    # One exchange on (view, entity) feeds both the totals and the winners placed below;
-    # the same shuffle output is reused, so winners are computed once.
-    slots = slots.repartition("view", "entity")
-    totals = entity_totals(slots, specs)
-    # sequence() would count down for a cut-off before the start; that grid is empty.
-    days = F.sequence(F.lit(first), F.lit(last)) if last >= first else F.array().cast("array<date>")
-    grid = totals.select(
-        "view", "entity", "total_hours", "total_students",
-        F.explode(days).alias("date"),
-    ).select(
-        "view", "entity", "total_hours", "total_students", "date",
-        F.explode(F.array(*[F.lit(s) for s in settings.SESSIONS])).alias("session"),
+    in_day = len(settings.SESSIONS)
+    sessions = F.array(*[F.lit(s) for s in settings.SESSIONS])
+    number = F.datediff("date", F.lit(first)) * in_day + F.array_position(sessions, F.col("session")).cast("int") - 1
+    winner = F.struct(number.alias("number"), F.struct("detail", "hours", "students").alias("cell"))
+    sums, finish = _total_columns(specs)
+    entities = slots.groupBy("view", "entity").agg(
+        *sums, F.map_from_entries(F.collect_list(F.when(F.col("date").between(F.lit(first), F.lit(last)), winner))).alias("_cells")
     )
-    shown = slots.where(F.col("date").between(F.lit(first), F.lit(last))).select(
-        *SLOT_KEY, F.col("detail").alias("_detail"), F.col("hours").alias("_hours"),
-        F.col("students").alias("_students"),
+    length = max(0, (last - first).days + 1) * in_day
+    numbers = F.sequence(F.lit(0), F.lit(length - 1)) if length else F.array().cast("array<int>")
+    grid = entities.select("view", "entity", *finish, "_cells", F.explode(numbers).alias("_number"))
+    placed = grid.select(
+        "view", "entity", "total_hours", "total_students", F.col("_cells")[F.col("_number")].alias("_cell"),
+        F.date_add(F.lit(first), F.floor(F.col("_number") / in_day).cast("int")).alias("date"),
+        F.element_at(sessions, F.col("_number") % in_day + 1).alias("session"),
     )
     # Labels and the mask depend on the date alone: computed once per grid day (a fixed
     # number of rows) and broadcast, instead of formatting dates for every cell.
-    days = grid_days(grid.sparkSession, holiday_dates, params)
-    placed = grid.join(shown, SLOT_KEY, "left").join(F.broadcast(days), "date")
+    days = grid_days(slots.sparkSession, holiday_dates, params)
     masked = F.col("_masked")
-    detail = F.when(masked, F.lit(settings.PUBLIC_HOLIDAY_MARK)).otherwise(F.col("_detail"))
-    return placed.select(
+    status = (
+        F.when(masked, F.lit(settings.STATUS_PUBLIC_HOLIDAY))
+        .when(F.col("_cell").isNotNull(), F.lit(settings.STATUS_BOOKING))
+        .otherwise(F.lit(settings.STATUS_EMPTY))
+    )
+    return placed.join(F.broadcast(days), "date").select(
         "view", "entity", "date", "date_label", "session", "week", "day",
-        detail.alias("detail"),
-        F.when(~masked, F.col("_hours")).cast("decimal(6,2)").alias("hours"),
-        F.when(~masked, F.col("_students")).cast("int").alias("students"),
-        classify(detail).alias("status"),
+        F.when(masked, F.lit(settings.PUBLIC_HOLIDAY_MARK)).otherwise(F.col("_cell.detail")).alias("detail"),
+        F.when(~masked, F.col("_cell.hours")).cast("decimal(6,2)").alias("hours"),
+        F.when(~masked, F.col("_cell.students")).cast("int").alias("students"),
+        status.alias("status"),
         "total_hours", "total_students",
     )
 

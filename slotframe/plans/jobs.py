@@ -7,6 +7,8 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +55,7 @@ def _measures(spark, base_dir, views=SLOT_VIEWS):
     return sl.slot_measures(_usable(spark, base_dir), _specs(spark, base_dir, views))
 
 
-def _allow_entity_copartition(spark: SparkSession) -> None:
-    """Let the timetable join reuse the (view, entity) partitioning of its grid instead of
-    reshuffling the dense cells on all four slot keys. After winner selection an entity
-    holds at most two rows per day, so that partitioning carries no hot key."""
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-
-
 def _parts(spark, base_dir, views=None, params=DEFAULTS):
-    _allow_entity_copartition(spark)
     return plans.build_parts(
         _bookings(spark, base_dir),
         src.read_view_templates(spark, base_dir),
@@ -183,7 +177,6 @@ def all_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole run: audit headers, set aside rejected rows, extract holidays, build every
     view's timetable and totals, and write them all; returns the timetable as written."""
-    _allow_entity_copartition(spark)
     paths = plans.run_timetables(
         _bookings(spark, base_dir),
         src.read_booking_files(spark, base_dir),
@@ -350,42 +343,27 @@ def approx_top_venues(spark: SparkSession, base_dir: str) -> DataFrame:
 # Wide grids ---------------------------------------------------------------------------
 
 
-def _wide(spark: SparkSession, base_dir: str, view: str, with_students: bool) -> DataFrame:
+def _wide(spark: SparkSession, base_dir: str, view: str) -> DataFrame:
     parts = _parts(spark, base_dir, [view])
-    # The header labels and the grid both start from the winners; write them once.
-    slots = parts.slots.checkpoint()
-    totals = tt.entity_totals(slots, parts.specs)
-    cells = tt.timetable_cells(slots, parts.specs, parts.holiday_dates, DEFAULTS)
-    order = sl.entity_order(parts.usable, [view])
-    return grids.wide_timetable(cells, order, totals, view, with_students)
+    return grids.wide_timetable(parts.cells, sl.entity_order(parts.usable, [view]), parts.specs)
 
 
 def staff_timetable_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-person grid: a row per session, a description and an hours column per person."""
-    return _wide(spark, base_dir, "Staff", False)
+    return _wide(spark, base_dir, "Staff")
 
 
 def venue_timetable_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-room grid with description, hours and head-count columns per room."""
-    return _wide(spark, base_dir, "Venue", True)
+    return _wide(spark, base_dir, "Venue")
 
 
 def booked_grid_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write one CSV grid of booked slots per view; return, per view, what was read back:
-    its folder, data rows, columns and the header's first entity columns."""
+    """Write the grid of booked slots as CSV, a folder per view and page; return its rows as
+    read back."""
     usable = _usable(spark, base_dir)
     specs = _specs(spark, base_dir, SLOT_VIEWS)
-    root = job_dir(spark, "booked_grid_csv")
-    # Every view's grid reads the same winners; write them once to the shared folder.
-    slots = sl.booking_slots(usable, specs).checkpoint()
-    order = sl.entity_order(usable, SLOT_VIEWS).checkpoint()
-    summaries = []
-    for spec in specs:
-        path = grids.view_folder(root, spec.view)
-        grids.write_csv(grids.booked_grid(slots, order, spec.view, bool(spec.count_column)), path)
-        back = grids.read_csv(spark, path)
-        header = list(back.first())
-        summaries.append((spec.view, path, back.count() - 1, len(header), header[:4]))
-    return spark.createDataFrame(
-        summaries, "view string, path string, rows bigint, columns int, first_columns array<string>"
-    )
+    grid = grids.booked_grid(sl.booking_slots(usable, specs), sl.entity_order(usable, SLOT_VIEWS), specs)
+    path = job_dir(spark, "booked_grid_csv", uuid.uuid4().hex)
+    grids.write_csv(grid, path)
+    return grids.read_csv(grid, path)

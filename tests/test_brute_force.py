@@ -95,21 +95,31 @@ def test_every_unreadable_head_count_gets_a_prediction(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", ["staff_timetable_wide", "venue_timetable_wide"])
-def test_wide_grid_matches_long_cells(spark, small_dir, name):
-    view = "Staff" if name.startswith("staff") else "Venue"
-    wide = getattr(jobs, name)(spark, small_dir)
-    rows = wide.collect()
-    cells = {
-        (r.date_label, r.session, r.entity): r.detail
-        for r in jobs._parts(spark, small_dir, [view]).cells.collect()
-    }
-    entities = {e for _, _, e in cells}
-    assert len(rows) == 308
-    assert wide.columns[:4] == ["Date", "Session", "Week", "Day"]
-    for row in rows[:40]:
-        values = dict(zip(wide.columns, row))
-        for entity in entities:
-            assert values[entity] == cells[(values["Date"], values["Session"], entity)]
+def test_wide_grid_holds_every_cell(spark, odd_dir, tmp_path, name):
+    """The saved grid has every description, number and total, in the columns its header names."""
+    view, fields = ("Staff", 2) if name.startswith("staff") else ("Venue", 3)
+    getattr(jobs, name)(spark, odd_dir).write.parquet(str(tmp_path / "grid"))
+    pages = collections.defaultdict(dict)
+    for row in spark.read.parquet(str(tmp_path / "grid")).collect():
+        pages[row.page][row.line] = row
+    got = {}
+    for lines in pages.values():
+        header = list(lines[0])[7:]
+        assert sorted(lines) == list(range(309))
+        for at in range(0, len(header), fields):
+            if header[at] is not None:
+                for line, row in lines.items():
+                    key = (header[at], row.Date, row.Session)
+                    assert key not in got
+                    got[key] = tuple(row[7 + at: 7 + at + fields])
+    text = lambda v: None if v is None else str(v)
+    want = {}
+    for c in jobs._parts(spark, odd_dir, [view]).cells.collect():
+        numbers = ("PH", "PH") if c.status == "public_holiday" else (text(c.hours), text(c.students))
+        want[c.entity, c.date_label, c.session] = (c.detail, *numbers)[:fields]
+        totals = (f"{c.entity}(Hours:{c.total_hours})", f"{c.entity}(Student Number:{c.total_students})")
+        want[c.entity, "Date", "Session"] = (c.entity, *totals)[:fields]
+    assert got == want
 
 
 def test_overlapping_bookings_by_ranges_match_all_pairs(spark, odd_dir):
