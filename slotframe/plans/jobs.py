@@ -23,6 +23,7 @@ from slotframe.operators import timetable as tt
 from slotframe.plans import timetables as plans
 from slotframe.session import job_dir
 from slotframe.sinks import grids
+from slotframe.sources import workbooks
 from slotframe.sinks.tables import read_back, write_table, write_views
 from slotframe.sources import tables as src
 
@@ -367,3 +368,17 @@ def booked_grid_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     path = job_dir(spark, "booked_grid_csv", uuid.uuid4().hex)
     grids.write_csv(grid, path)
     return grids.read_csv(grid, path)
+
+
+def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking rows of all stored workbooks. Next to them the run writes the header manifest and
+    the list of unreadable files."""
+    stored = spark.read.parquet(src.table_path(base_dir, "workbooks")).select(
+        F.col("path").alias("source"), "content", F.col("modified_at").alias("loaded_at")
+    )
+    root = job_dir(spark, "read_workbooks", uuid.uuid4().hex)
+    workbooks.parse_workbooks(stored).write.parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
+    workbooks.header_manifest(parsed).write.parquet(f"{root}/headers")
+    parsed.where("error is not null").select("source", "error").write.parquet(f"{root}/unreadable")
+    return workbooks.booking_rows(parsed)

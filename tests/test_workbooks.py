@@ -7,7 +7,7 @@ import os
 import tempfile
 import zipfile
 
-from slotframe.sources.workbooks import read_workbooks
+from slotframe.sources.workbooks import booking_rows, header_manifest, parse_workbooks, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -76,13 +76,24 @@ def test_first_sheet_rows_header_and_types(spark):
     assert files[0].file_bytes == os.path.getsize(path)
 
 
-def test_1904_dates_and_text_times(spark):
+def test_1904_dates_and_times_typed_as_text(spark):
+    """Numbers are dates and times in any format; text in such a column is not read as one."""
     folder = tempfile.mkdtemp(prefix="books-")
     shared = ["Date", "Start", "End"]
     header = "".join(f'<c r="{col}1" t="s"><v>{i}</v></c>' for i, col in enumerate("ABC"))
     # In the 1904 system, serial 43711 is 2023-09-04.
-    row = '<c r="A2" s="1"><v>43711</v></c><c r="B2" t="str"><v>13:05</v></c><c r="C2" t="inlineStr"><is><t>14:00:00</t></is></c>'
+    row = '<c r="A2" s="1"><v>43711</v></c><c r="B2"><v>0.545138888888889</v></c><c r="C2" t="inlineStr"><is><t>14:00:00</t></is></c>'
     _book(os.path.join(folder, "b.xlsx"), "S", shared, f'<row r="1">{header}</row><row r="2">{row}</row>', date1904=True)
     booked, _ = read_workbooks(spark, folder)
     r = booked.first()
-    assert (r.source, r.Date, r.Start, r.End, r.Staff) == ("b.xlsx", dt.date(2023, 9, 4), 785, 840, None)
+    assert (r.source, r.Date, r.Start, r.End, r.Staff) == ("b.xlsx", dt.date(2023, 9, 4), 785, None, None)
+
+
+def test_damaged_files_are_reported_and_do_not_stop_the_job(spark):
+    files = spark.createDataFrame(
+        [("a.xlsx", bytearray(b"no workbook"), dt.datetime(2024, 1, 2)), ("b.xlsx", bytearray(), dt.datetime(2024, 1, 2))],
+        "source string, content binary, loaded_at timestamp_ntz",
+    )
+    parsed = parse_workbooks(files)
+    assert booking_rows(parsed).count() == 0 and header_manifest(parsed).count() == 0
+    assert [r.source for r in parsed.where("error is not null").orderBy("source").collect()] == ["a.xlsx", "b.xlsx"]
