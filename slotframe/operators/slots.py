@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotframe import settings
 from slotframe.functions import scalars
 from slotframe.operators.bookings import ROW_KEY, distinct_rows
 from slotframe.operators.ranking import dense_position
@@ -39,16 +38,13 @@ class ViewSpec:
 def view_specs(
     view_templates: DataFrame,
     views: Sequence[str] | None = None,
-    max_views: int = settings.TimetableSettings.max_views,
 ) -> list[ViewSpec]:
     """Read the view templates, a small configuration table, into view specs.
 
-    The table has one row per view; reading more than ``max_views`` rows is an error, so
-    the read stays bounded. With ``views`` given, only those are returned, in that order.
+    The table has one row per view, each a column of the bookings, so it is small.
+    With ``views`` given, only those are returned, in that order.
     """
-    rows = view_templates.select("view", "template", "count_column").limit(max_views + 1).collect()
-    if len(rows) > max_views:
-        raise ValueError(f"view_templates has more than {max_views} rows")
+    rows = view_templates.select("view", "template", "count_column").collect()
     specs = {
         r["view"]: ViewSpec(r["view"], r["template"], scalars.strip_one_paren_pair(r["count_column"]))
         for r in rows

@@ -45,7 +45,7 @@ def build_parts(
 ) -> TimetableParts:
     """Plan every table of a timetable build for the given views (all templated views by
     default), sharing one pass over the bookings."""
-    specs = sl.view_specs(view_templates, views if views is not None else params.views, params.max_views)
+    specs = sl.view_specs(view_templates, views if views is not None else params.views)
     usable = bk.usable_rows(bookings)
     slots = sl.booking_slots(usable, specs)
     totals = tt.entity_totals(slots, specs)
@@ -92,7 +92,7 @@ def run_timetables(
     overwritten, so a rerun over the same input gives the same outputs.
     """
     spark = bookings.sparkSession
-    specs = sl.view_specs(view_templates, params.views, params.max_views)
+    specs = sl.view_specs(view_templates, params.views)
     paths = {name: f"{out_dir}/{name}" for name in ("header_audit", "rejects", "holidays", "slots", "totals", "timetable")}
     write_table(bk.missing_columns(booking_files), paths["header_audit"])
     write_table(bk.rejected_bookings(bookings), paths["rejects"])

@@ -60,7 +60,6 @@ class TimetableSettings:
     holiday_documents: tuple[int, ...] = (1,)
     include_suspensions: bool = False
     views: tuple[str, ...] | None = None
-    max_views: int = 64
 
     @property
     def last_grid_date(self) -> dt.date:
