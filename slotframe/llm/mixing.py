@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotframe.llm.shared import WORD, stored
+from slotframe.llm.shared import WORD, numbered, stored
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
@@ -109,33 +109,38 @@ def _round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(copies, pa.int32())], [*batch.schema.names, "copies"])
 
 
-def mix(docs: DataFrame, max_copies: int = MAX_COPIES, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+def mix(docs: DataFrame, max_copies: int = MAX_COPIES, weights: tuple[int, ...] = WEIGHTS, row: str | None = None) -> DataFrame:
     """Copies of every document in a mix that has as many words as the documents together.
 
     Returns ``doc_id``, ``size`` (words, null text: none), ``source_size``, ``target`` (words
     wanted from its source), ``taken`` (words taken), ``copies`` and ``rate``. Documents without
-    words are taken once. The result depends on the rows alone, so reruns agree.
+    words are taken once. The result depends on the rows alone, so reruns agree. ``row`` may name
+    a column of unique numbers, returned as ``row``.
     """
     key = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col("source")))
     sizes = stored(docs.select(
-        "doc_id", "source", key.alias("source_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+        "doc_id", (F.col(row) if row else F.lit(0)).cast("bigint").alias("row"), "source", key.alias("source_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     ), "mix-documents")
     sources = balance(sizes, source_targets(sizes, weights, max_copies), max_copies)
     rated = sizes.drop("source").join(sources, "source_key").select(
-        "doc_id", "size", "source_size", "target",
+        "doc_id", "row", "size", "source_size", "target",
         F.when(F.col("size") == 0, 1.0).otherwise(_rate("multiplier", "size", "mean", max_copies)).alias("rate"),
-        F.xxhash64("source_key", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_DOCS))).alias("group"),
+        F.xxhash64("source_key", F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("docs") / GROUP_DOCS))).alias("group"),
     )
-    ordered = rated.repartition("group").sortWithinPartitions("group", F.desc("size"), F.xxhash64("doc_id"), "doc_id")
-    rounded = ordered.mapInArrow(_round, "doc_id bigint, size bigint, source_size bigint, target double, rate double, group bigint, copies int")
-    return rounded.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
+    ordered = rated.repartition("group").sortWithinPartitions("group", F.desc("size"), F.xxhash64("doc_id"), "doc_id", "row")
+    rounded = ordered.mapInArrow(_round, "doc_id bigint, row bigint, size bigint, source_size bigint, target double, rate double, group bigint, copies int")
+    columns = ["doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate"]
+    return rounded.select(*columns, *(["row"] if row else []))
 
 
 def take_copies(docs: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
-    taken = mix(docs, max_copies).filter("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.sequence(F.lit(1), "copies").alias("_mixed_copies"))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_mixed_id"]))
-    return joined.withColumn("_mixed_copy", F.explode("_mixed_copies")).select(*[docs[c] for c in docs.columns])
+    """The mix itself: every row as often as it is taken, with all its columns. Rows with a null
+    or repeated doc_id count one by one."""
+    rows, row = numbered(docs, "numbered-texts")
+    taken = mix(rows, max_copies, row=row).filter("copies > 0")
+    taken = taken.select(F.col("row").alias(row), F.sequence(F.lit(1), "copies").alias("copies"))
+    joined = rows.join(taken, row)
+    return joined.select(*[rows[c] for c in docs.columns], F.explode(taken["copies"]).alias(row)).drop(row)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

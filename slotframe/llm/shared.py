@@ -34,6 +34,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The rows stored with a number of their own, and the name of that column.
+
+    Rows whose ``doc_id`` is null or repeated can then be told apart. Storing them fixes the
+    numbers, which a second run of the plan could give out differently.
+    """
+    taken, column = {c.lower() for c in docs.columns}, "row"
+    while column in taken:
+        column = f"_{column}"
+    return stored(docs.withColumn(column, F.monotonically_increasing_id()), name), column
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows with at most ``max_bytes`` of UTF-8 (a longer
     text comes alone and whole): first row, end row, row offsets and bytes. Null is empty."""

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotframe.llm.shared import Forest, block_pairs, components, stored, whole_groups
+from slotframe.llm.shared import Forest, block_pairs, components, numbered, stored, whole_groups
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -156,9 +156,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def keep_first(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near-duplicates, the smallest doc_id, with all columns."""
-    groups = near_duplicates(docs, words, max_bits)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates, with all its columns: the one with the smallest
+    doc_id. Of rows with the same doc_id and like texts one stays; a row without doc_id stays
+    only where its whole group has none."""
+    rows, row = numbered(docs, "numbered-texts")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words, max_bits)
+    named = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = named.groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(docs.columns)
 
 
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

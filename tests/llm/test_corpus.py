@@ -274,6 +274,21 @@ def test_mix_meets_its_targets(spark):
     assert sorted(got) == sorted(mixing.mix(docs.repartition(7)).collect())
 
 
+def test_rows_with_null_or_repeated_ids_count_one_by_one(spark):
+    """Stages neither lose such rows nor multiply them."""
+    words = "river stone cloud table window garden paper music"
+    texts = [" ".join(random.Random(i).choices(words.split(), k=40)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (6, texts[3]), (6, texts[4]), (None, texts[2]), (7, texts[5])]
+    docs = spark.createDataFrame([(i, t, "s", 1, 2) for i, t in rows], "doc_id bigint, text string, source string, row int, copies int")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    want = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (6, texts[3]), (6, texts[4]), (7, texts[5])]
+    assert collections.Counter((r["doc_id"], r["text"]) for r in kept.collect()) == collections.Counter(want)
+    mixed = mixing.take_copies(docs)
+    assert mixed.columns == docs.columns
+    assert collections.Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == collections.Counter(rows)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
