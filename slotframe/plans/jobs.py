@@ -24,7 +24,7 @@ from slotframe.plans import timetables as plans
 from slotframe.session import job_dir
 from slotframe.sinks import grids
 from slotframe.sources import workbooks
-from slotframe.sinks.tables import read_back, write_table, write_views
+from slotframe.sinks.tables import new_version, publish, read_back, write_table, write_views
 from slotframe.sources import tables as src
 
 DEFAULTS = settings.TimetableSettings()
@@ -76,9 +76,10 @@ def _lines(spark, base_dir, pages=DEFAULTS.holiday_pages):
 def load_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean bookings and the rejected rows; return the clean table as written."""
     raw = _bookings(spark, base_dir)
-    out = job_dir(spark, "load_bookings")
+    out = new_version(job_dir(spark, "load_bookings"))
     write_table(bk.rejected_bookings(raw), f"{out}/rejects")
     write_table(bk.valid_bookings(raw), f"{out}/bookings")
+    publish(spark, out)
     return read_back(spark, f"{out}/bookings", src.BOOKINGS_SCHEMA)
 
 
@@ -93,8 +94,9 @@ def distinct_booking_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_booking_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the header audit and return it as written."""
     found = bk.missing_columns(src.read_booking_files(spark, base_dir))
-    path = job_dir(spark, "audit_booking_headers")
+    path = new_version(job_dir(spark, "audit_booking_headers"))
     write_table(found, path)
+    publish(spark, path)
     return spark.read.parquet(path).select("source", "missing_column")
 
 
@@ -192,8 +194,7 @@ def build_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_timetable_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every view's timetable as a table partitioned by view; return it read back."""
     cells = _parts(spark, base_dir).cells
-    path = job_dir(spark, "write_timetable_views", "timetable")
-    write_views(cells, path)
+    path = write_views(cells, job_dir(spark, "write_timetable_views", "timetable"))
     return read_back(spark, path, tt.CELL_SCHEMA, tt.CELL_COLUMNS)
 
 

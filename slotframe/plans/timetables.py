@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from slotframe import settings
-from slotframe.sinks.tables import write_table, write_views
+from slotframe.sinks.tables import new_version, publish, write_table
 from slotframe.operators import bookings as bk
 from slotframe.operators import holidays as hol
 from slotframe.operators import slots as sl
@@ -84,16 +84,17 @@ def run_timetables(
     out_dir: str,
     params: settings.TimetableSettings = settings.TimetableSettings(),
 ) -> dict[str, str]:
-    """The whole run, written under ``out_dir``: header audit, rejected rows, holidays,
+    """The whole run, written as a new version of ``out_dir``: header audit, rejected rows, holidays,
     winning slots, totals with header labels, and the timetable partitioned by view.
 
     The winning slots are written once and read back, which cuts the lineage: totals and
-    timetable both start from that table instead of recomputing winners. Every output is
-    overwritten, so a rerun over the same input gives the same outputs.
+    timetable both start from that table instead of recomputing winners. All outputs are
+    published together at the end; a rerun replaces them, views no longer configured included.
     """
     spark = bookings.sparkSession
     specs = sl.view_specs(view_templates, params.views)
-    paths = {name: f"{out_dir}/{name}" for name in ("header_audit", "rejects", "holidays", "slots", "totals", "timetable")}
+    version = new_version(out_dir)
+    paths = {name: f"{version}/{name}" for name in ("header_audit", "rejects", "holidays", "slots", "totals", "timetable")}
     write_table(bk.missing_columns(booking_files), paths["header_audit"])
     write_table(bk.rejected_bookings(bookings), paths["rejects"])
     write_table(holidays_for(calendar_pages, params), paths["holidays"])
@@ -104,5 +105,6 @@ def run_timetables(
     labelled = totals.join(tt.total_labels(totals, specs), ["view", "entity"], "left")
     write_table(labelled, paths["totals"], ["view"])
     dates = hol.holiday_dates(holidays, params.holiday_documents, params.calendar_start, params.last_grid_date)
-    write_views(tt.timetable_cells(slots, specs, dates, params), paths["timetable"])
+    write_table(tt.timetable_cells(slots, specs, dates, params), paths["timetable"], ["view"])
+    publish(spark, version)
     return paths
