@@ -143,7 +143,7 @@ def busiest_sessions(cells: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def distinct_entities(bookings_no_footer: DataFrame, views: Sequence[str], rows_per_range: int | None = None) -> DataFrame:
+def distinct_entities(bookings_no_footer: DataFrame, views: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Sorted distinct non-null values of each view column, with their code-point position."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(v).alias("view"), F.col(v).alias("entity")) for v in views
@@ -154,8 +154,7 @@ def distinct_entities(bookings_no_footer: DataFrame, views: Sequence[str], rows_
         .where(F.col("entity").isNotNull())
         .distinct()
     )
-    kwargs = {"rows_per_range": rows_per_range} if rows_per_range else {}
-    return dense_position(values, ["view"], ["entity"], **kwargs).select("view", "entity", "position")
+    return dense_position(values, ["view"], ["entity"], ranges=ranges).select("view", "entity", "position")
 
 
 def slot_keys(valid: DataFrame) -> DataFrame:
@@ -260,7 +259,7 @@ def ingest_summary(bookings: DataFrame, booking_files: DataFrame, missing: DataF
 
 
 
-def overlapping_bookings(valid: DataFrame, views: Sequence[str], rows_per_range: int | None = None) -> DataFrame:
+def overlapping_bookings(valid: DataFrame, views: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Bookings of one person or room whose time overlaps an earlier-starting booking of
     the same entity on the same day, whatever their sessions or files. Each is listed with
     the earlier booking that ends last, and the minutes they share.
@@ -276,9 +275,8 @@ def overlapping_bookings(valid: DataFrame, views: Sequence[str], rows_per_range:
         .where(F.col("entity").isNotNull())
     )
     latest_end = F.struct(F.col("End").alias("end"), F.col("source").alias("source"), F.col("row_no").alias("row_no"))
-    kwargs = {"rows_per_range": rows_per_range} if rows_per_range else {}
     with_prior = prior_max(
-        rows, ["view", "entity", "date"], ["Start", "End", "source", "row_no"], latest_end, "_prior", **kwargs
+        rows, ["view", "entity", "date"], ["Start", "End", "source", "row_no"], latest_end, "_prior", ranges
     )
     return with_prior.where(F.col("Start") < F.col("_prior.end")).select(
         "view", "entity", "date", *ROW_KEY, "Start", "End",

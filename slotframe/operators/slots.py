@@ -216,7 +216,7 @@ def slot_conflicts(rows: DataFrame, views: Sequence[str]) -> DataFrame:
     )
 
 
-def entity_order(rows: DataFrame, views: Sequence[str], rows_per_range: int | None = None) -> DataFrame:
+def entity_order(rows: DataFrame, views: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Position of each entity within its view by first appearance: earliest date, morning
     before afternoon, then source order. Not alphabetical. Copies in ``rows`` do not matter."""
     entries = view_entries(rows, views)
@@ -228,10 +228,9 @@ def entity_order(rows: DataFrame, views: Sequence[str], rows_per_range: int | No
             F.col("row_no").alias("row_no"),
         )).alias("first")
     )
-    kwargs = {"rows_per_range": rows_per_range} if rows_per_range else {}
     ranked = dense_position(
         first, ["view"], [F.col("first.date"), F.col("first.session_rank"), F.col("first.source"), F.col("first.row_no")],
-        **kwargs,
+        ranges=ranges,
     )
     return ranked.select("view", "entity", "position")
 

@@ -155,6 +155,20 @@ def calendar_date(params: settings.TimetableSettings) -> "F.Column":
     return F.col("date").between(F.lit(params.calendar_start), F.lit(last))
 
 
+def session_number(first: dt.date) -> "F.Column":
+    """Number of a slot's session, counting every AM and PM from 0 on the day ``first``."""
+    sessions = F.array(*[F.lit(s) for s in settings.SESSIONS])
+    position = F.array_position(sessions, F.col("session")).cast("int")
+    return F.datediff("date", F.lit(first)) * len(settings.SESSIONS) + position - 1
+
+
+def numbered_session(number, first: dt.date) -> tuple["F.Column", "F.Column"]:
+    """Date and session of a session number."""
+    n, in_day = F.col(number), len(settings.SESSIONS)
+    sessions = F.array(*[F.lit(s) for s in settings.SESSIONS])
+    return F.date_add(F.lit(first), F.floor(n / in_day).cast("int")), F.element_at(sessions, n % in_day + 1)
+
+
 def inside_calendar(slots: DataFrame, params: settings.TimetableSettings) -> DataFrame:
     """Slots whose date is a calendar date."""
     return slots.where(calendar_date(params))
@@ -198,9 +212,7 @@ def timetable_cells(
     """
     first, last = params.calendar_start, params.last_grid_date
     in_day = len(settings.SESSIONS)
-    sessions = F.array(*[F.lit(s) for s in settings.SESSIONS])
-    number = F.datediff("date", F.lit(first)) * in_day + F.array_position(sessions, F.col("session")).cast("int") - 1
-    winner = F.struct(number.alias("number"), F.struct("detail", "hours", "students").alias("cell"))
+    winner = F.struct(session_number(first).alias("number"), F.struct("detail", "hours", "students").alias("cell"))
     sums, finish = _total_columns(specs)
     entities = slots.groupBy("view", "entity").agg(
         *sums, F.map_from_entries(F.collect_list(F.when(F.col("date").between(F.lit(first), F.lit(last)), winner))).alias("_cells")
@@ -208,10 +220,10 @@ def timetable_cells(
     length = max(0, (last - first).days + 1) * in_day
     numbers = F.sequence(F.lit(0), F.lit(length - 1)) if length else F.array().cast("array<int>")
     grid = entities.select("view", "entity", *finish, "_cells", F.explode(numbers).alias("_number"))
+    date, session = numbered_session("_number", first)
     placed = grid.select(
         "view", "entity", "total_hours", "total_students", F.col("_cells")[F.col("_number")].alias("_cell"),
-        F.date_add(F.lit(first), F.floor(F.col("_number") / in_day).cast("int")).alias("date"),
-        F.element_at(sessions, F.col("_number") % in_day + 1).alias("session"),
+        date.alias("date"), session.alias("session"),
     )
     # Labels and the mask depend on the date alone: computed once per grid day (a fixed
     # number of rows) and broadcast, instead of formatting dates for every cell.

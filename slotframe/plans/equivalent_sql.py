@@ -482,6 +482,48 @@ SELECT view, entity, d AS date, source, row_no, "Start", "End", prior.source AS
 FROM p WHERE "Start" < prior."end"
 """
 
+_COMPARED = '"Date", "Start", "End", "Weekday", "Subject", "Module", "Task", "Gp", "Venue", "Staff"'
+
+FILE_VERSION_CHANGES_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+named AS (
+  SELECT source, regexp_extract(source, '(?s)^(.*)_v(0|[1-9][0-9]*)[.]xlsx$', 1) AS stem,
+    TRY_CAST(regexp_extract(source, '(?s)^(.*)_v(0|[1-9][0-9]*)[.]xlsx$', 2) AS BIGINT) AS version
+  FROM (SELECT DISTINCT source FROM bookings)
+),
+versions AS (
+  SELECT *, lag(version) OVER w AS previous_version, lag(source) OVER w AS previous_source
+  FROM named WHERE version IS NOT NULL WINDOW w AS (PARTITION BY stem ORDER BY version)
+),
+pairs AS (SELECT * FROM versions WHERE previous_version IS NOT NULL),
+newer AS (SELECT stem, version, previous_version, {_COMPARED}, 1 AS n FROM pairs JOIN valid USING (source)),
+older AS (
+  SELECT stem, version, previous_version, {_COMPARED}, -1 AS n FROM pairs JOIN valid ON valid.source = pairs.previous_source
+)
+SELECT stem, version, previous_version, CASE WHEN sum(n) > 0 THEN 'added' ELSE 'dropped' END AS change,
+  CAST(abs(sum(n)) AS BIGINT) AS times, {_COMPARED}
+FROM (SELECT * FROM newer UNION ALL SELECT * FROM older)
+GROUP BY stem, version, previous_version, {_COMPARED} HAVING sum(n) <> 0"""
+
+TIMETABLE_HISTORY_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+entries AS (
+  SELECT view, entity, "Date" AS date, {_SESSION} AS session, source, row_no, loaded_at
+  FROM (SELECT 'Staff' AS view, "Staff" AS entity, * FROM valid UNION ALL SELECT 'Venue', "Venue", * FROM valid)
+  WHERE entity IS NOT NULL
+),
+moments AS (SELECT DISTINCT view, entity, date, session, loaded_at AS moment FROM entries),
+held AS (
+  SELECT view, entity, date, session, moment, source, row_no
+  FROM moments JOIN entries USING (view, entity, date, session) WHERE loaded_at <= moment
+  QUALIFY row_number() OVER (PARTITION BY view, entity, date, session, moment ORDER BY source DESC, row_no DESC) = 1
+),
+starts AS (
+  SELECT * FROM held
+  QUALIFY (source, row_no) IS DISTINCT FROM lag((source, row_no)) OVER (PARTITION BY view, entity, date, session ORDER BY moment)
+)
+SELECT view, entity, date, session, moment AS valid_from,
+  lead(moment) OVER (PARTITION BY view, entity, date, session ORDER BY moment) AS valid_to, source, row_no
+FROM starts"""
+
 APPROX_TOP_VENUES_SQL = f"""WITH {VALID_BOOKINGS_CTE},
 c AS (SELECT "Venue" AS venue, count(*) AS n FROM valid WHERE "Venue" IS NOT NULL GROUP BY 1)
 SELECT venue, CAST(n AS DOUBLE) AS estimate FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)"""
@@ -535,4 +577,6 @@ EQUIVALENT_SQL: dict[str, str] = {
     "holiday_calendar_all_pages": HOLIDAY_CALENDAR_ALL_PAGES_SQL,
     "overlapping_bookings": OVERLAPPING_BOOKINGS_SQL,
     "approx_top_venues": APPROX_TOP_VENUES_SQL,
+    "file_version_changes": FILE_VERSION_CHANGES_SQL,
+    "timetable_history": TIMETABLE_HISTORY_SQL,
 }

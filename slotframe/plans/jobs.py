@@ -7,6 +7,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from slotframe import settings
 from slotframe.operators import bookings as bk
 from slotframe.operators import holidays as hol
 from slotframe.operators import imputation as imp
+from slotframe.operators import make_up
 from slotframe.operators import reports as rp
 from slotframe.operators import sketches as sk
 from slotframe.operators import slots as sl
 from slotframe.operators import timetable as tt
+from slotframe.operators import versions
 from slotframe.plans import timetables as plans
 from slotframe.session import job_dir
 from slotframe.sinks import grids
@@ -224,14 +227,19 @@ def hidden_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.hidden_bookings(parts.slots, parts.holiday_dates, DEFAULTS)
 
 
+def _days(spark: SparkSession, base_dir: str, params=DEFAULTS) -> DataFrame:
+    """One row per grid day, with labels and whether it is masked."""
+    holidays = plans.holidays_for(src.read_calendar_pages(spark, base_dir), params)
+    dates = hol.holiday_dates(holidays, params.holiday_documents, params.calendar_start, params.last_grid_date)
+    return tt.grid_days(spark, dates, params)
+
+
 def _shown(spark: SparkSession, base_dir: str, views=None):
     """Winners (without descriptions), totals and the per-day grid table: what the reports
     on shown cells need, without the dense grid."""
     specs = _specs(spark, base_dir, views)
     slots = sl.slot_measures(_usable(spark, base_dir), specs)
-    holidays = plans.holidays_for(src.read_calendar_pages(spark, base_dir), DEFAULTS)
-    dates = hol.holiday_dates(holidays, DEFAULTS.holiday_documents, DEFAULTS.calendar_start, DEFAULTS.last_grid_date)
-    return slots, tt.entity_totals(slots, specs), tt.grid_days(spark, dates, DEFAULTS)
+    return slots, tt.entity_totals(slots, specs), _days(spark, base_dir)
 
 
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,6 +330,22 @@ def late_loaded_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.late_loaded_bookings(_valid(spark, base_dir))
 
 
+def file_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings that each new version of a file added and dropped."""
+    return versions.file_version_changes(_bookings(spark, base_dir), _valid(spark, base_dir))
+
+
+def timetable_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which booking held each person's and room's session, from when until when."""
+    return versions.timetable_history(_usable(spark, base_dir), SLOT_VIEWS)
+
+
+def make_up_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A free later session for each class lost to a weekend day or holiday of the calendar."""
+    params = dataclasses.replace(DEFAULTS, cutoff=DEFAULTS.calendar_end)
+    return make_up.make_up_plan(_usable(spark, base_dir), _days(spark, base_dir, params), params)
+
+
 # Approximate --------------------------------------------------------------------------
 
 

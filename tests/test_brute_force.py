@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import dataclasses
 import math
 
 import pytest
@@ -21,7 +22,7 @@ from slotframe.sources import tables as src
 def test_ranges_give_the_same_positions_as_one_sort(spark, odd_dir):
     """Positions from several key ranges equal a plain sort of each view's entities."""
     raw = src.read_bookings(spark, odd_dir)
-    cut = rp.distinct_entities(bk.drop_footer(raw), ["Staff", "Venue"], rows_per_range=37).collect()
+    cut = rp.distinct_entities(bk.drop_footer(raw), ["Staff", "Venue"], ranges=37).collect()
     got = {(r.view, r.entity): r.position for r in cut}
     expected = {}
     for view in ("Staff", "Venue"):
@@ -32,14 +33,14 @@ def test_ranges_give_the_same_positions_as_one_sort(spark, odd_dir):
 
 def test_entity_order_by_ranges_matches_one_window(spark, odd_dir):
     usable = bk.usable_rows(src.read_bookings(spark, odd_dir))
-    wide = {tuple(r) for r in sl.entity_order(usable, ["Staff", "Venue"], rows_per_range=50).collect()}
+    wide = {tuple(r) for r in sl.entity_order(usable, ["Staff", "Venue"], ranges=50).collect()}
     single = {tuple(r) for r in sl.entity_order(usable, ["Staff", "Venue"]).collect()}
     assert wide == single
 
 
 def test_dense_position_with_empty_and_tied_groups(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2), ("a", 2), ("c", 1)], "g string, k int")
-    got = sorted(tuple(r) for r in ranking.dense_position(df, ["g"], ["k"], rows_per_range=2).collect())
+    got = sorted(tuple(r) for r in ranking.dense_position(df, ["g"], ["k"], ranges=3).collect())
     assert got == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 2, 1), ("c", 1, 1)]
 
 
@@ -138,6 +139,36 @@ def test_overlapping_bookings_by_ranges_match_all_pairs(spark, odd_dir):
             for i, (start, end, source, row_no) in enumerate(items):
                 if any(other[1] > start for other in items[:i]):
                     expected.add((view, source, row_no))
-    for per_range in (None, 300):
-        got = rp.overlapping_bookings(valid, ["Staff", "Venue"], rows_per_range=per_range)
+    for ranges in (None, 40):
+        got = rp.overlapping_bookings(valid, ["Staff", "Venue"], ranges=ranges)
         assert {(r.view, r.source, r.row_no) for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_make_up_plan_equals_serving_one_class_after_another(spark, request, tables):
+    base_dir = request.getfixturevalue(tables)
+    params = dataclasses.replace(jobs.DEFAULTS, cutoff=jobs.DEFAULTS.calendar_end)
+    masked = {r.date: r._masked for r in jobs._days(spark, base_dir, params).collect()}
+    sessions = [(day, s) for day in sorted(masked) if not masked[day] for s in ("AM", "PM")]
+    busy, latest = set(), {}
+    for r in bk.valid_bookings(src.read_bookings(spark, base_dir)).collect():
+        slot = (r.Date, "AM" if r.Start < 720 else "PM")
+        busy |= {("Staff", r.Staff, slot), ("Venue", r.Venue, slot)}
+        if r.Staff is not None:
+            key = (r.Staff, slot)
+            latest[key] = max(latest.get(key, ("", 0, "")), (r.source, r.row_no, r.Venue or ""))
+    lost = sorted(
+        (slot, source, row_no, staff, venue)
+        for (staff, slot), (source, row_no, venue) in latest.items() if venue and masked.get(slot[0])
+    )
+    want = {}
+    for slot, source, row_no, staff, venue in lost:
+        free = (
+            s for s in sessions
+            if s > slot and ("Staff", staff, s) not in busy and (venue == "ONLINE" or ("Venue", venue, s) not in busy)
+        )
+        made = next(free, (None, None))
+        busy |= {("Staff", staff, made), ("Venue", venue, made)} if made[0] else set()
+        want[source, row_no] = (staff, venue, *slot, *made)
+    got = {(r.source, r.row_no): tuple(r)[2:] for r in jobs.make_up_plan(spark, base_dir).collect()}
+    assert want and got == want
