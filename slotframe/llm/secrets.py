@@ -3,8 +3,8 @@
 Fixed patterns find assignments, access keys and long hexadecimal runs. Further strings of
 letters and digits count as secrets when a battery of tests cannot tell them from random
 characters of their encoding: evenness of the alphabet (chi-squared), runs above and below its
-middle, and correlation of neighbours. How uneven ordinary long strings are decides, per length,
-how even a string must be, so that few ordinary ones pass.
+middle, and correlation of neighbours. Each string is judged by itself, so what else the documents
+hold never changes its verdict.
 """
 
 from __future__ import annotations
@@ -25,14 +25,20 @@ PATTERNS = {
 MIN_VALUE = 8
 REPLACEMENT = "[secret]"
 TESTED = 256  # characters of a long string that the battery looks at
-ALPHABETS = {
-    "hex": (r"^[0-9a-fA-F]+$", "0123456789abcdef"),
-    "base32": (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    "base64": (r"^[A-Za-z0-9+/_-]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+# The order of an alphabet means nothing to random strings. Here the letters most common in writing
+# come first and capitals stand apart, so words and names keep to one side and fail the tests.
+_LOWER = "etaoinsrhldcumfpgwybvkxjqz"
+_UPPER = _LOWER.upper()
+_DIGITS = "0123456789"
+ALPHABETS = {  # the first that matches holds
+    "hex": (r"^(?=.*[a-fA-F])[0-9a-fA-F]+$", _DIGITS + "abcdef"),
+    "base32": (r"^[A-Z2-7]+=*$", _UPPER + "234567"),
+    "base36": (r"^[a-z0-9]+$", _LOWER + _DIGITS),
+    "base36 capitals": (r"^[A-Z0-9]+$", _UPPER + _DIGITS),
+    "base62": (r"^[A-Za-z0-9]+=*$", _LOWER + _DIGITS + _UPPER),
+    "base64": (r"^[A-Za-z0-9+/_-]+=*$", _LOWER + "+/" + _DIGITS + _UPPER),
 }
-FALSE_SHARE = 0.01
-HIGHEST_Z = 3.5
-LENGTH_CLASSES = 8
+HIGHEST_Z = 3.0  # one random string in a hundred is above it, at every length
 _SPAN = "struct<start:int,kind:int,end:int,text:string>"
 
 
@@ -66,7 +72,7 @@ def _tested(spans: Column) -> Column:
     """Run the battery on spans whose text has letters and digits of a known encoding.
 
     ``z`` is the worst of the three statistics, as a standard normal value: near zero for random
-    characters, far above for words, names and paths. ``size`` is the class of the length.
+    characters, far above for words, names and paths.
     """
     def encoded(s: Column) -> Column:
         letters = F.coalesce(*[F.when(s["text"].rlike(pattern), F.lit(known)) for pattern, known in ALPHABETS.values()])
@@ -92,42 +98,18 @@ def _tested(spans: Column) -> Column:
         even = (F.cbrt((k / n * c["squares"] - n) / (k - 1)) - (1 - spread)) / F.sqrt(spread)
         runs = (c["changes"] - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         serial = c["products"] / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        size = F.least(F.floor(F.log2(n / 10)), F.lit(LENGTH_CLASSES)).cast("int")
-        return F.struct(c["span"].alias("span"), F.greatest(even, F.abs(runs), F.abs(serial)).alias("z"), size.alias("size"))
+        return F.struct(c["span"].alias("span"), F.greatest(even, F.abs(runs), F.abs(serial)).alias("z"))
 
     mixed = F.filter(spans, lambda s: s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]"))
     known = F.filter(F.transform(mixed, encoded), lambda c: c["letters"].isNotNull() & (F.length(c["body"]) > 1))
     return F.transform(F.transform(F.transform(known, numbered), counted), judged)
 
 
-def random_limits(docs: DataFrame, text: str = "text") -> list[float]:
-    """The highest ``z`` that counts as random, per length class, from all documents.
-
-    Ordinary strings grow more frequent with z. So those in the next band above a limit bound
-    those wrongly below it; the limit is the highest at which they are at most ``FALSE_SHARE`` of
-    what it lets through. Only counts per class and tenth of z reach the driver.
-    """
-    tests = docs.filter(F.col(text).rlike(PATTERNS["random"][0])).select(F.explode(_tested(_found(text, "random"))).alias("t"))
-    tenth = F.floor(F.least(F.greatest(F.col("t.z"), F.lit(0.0)), F.lit(2 * HIGHEST_Z)) * 10).cast("int")
-    counts = {(r[0], r[1]): r[2] for r in tests.groupBy(F.col("t.size"), tenth).count().collect()}
-    limits = []
-    for size in range(LENGTH_CLASSES + 1):
-        limit = 0.0
-        for cut in range(10, int(HIGHEST_Z * 10) + 1):
-            below = sum(counts.get((size, z), 0) for z in range(cut))
-            above = sum(counts.get((size, z), 0) for z in range(cut, cut + 10))
-            if above <= FALSE_SHARE * below or not above:
-                limit = cut / 10
-        limits.append(limit)
-    return limits
-
-
-def secret_spans(limits: list[float], text: str = "text") -> Column:
+def secret_spans(text: str = "text") -> Column:
     """All spans of a text in order: those of the fixed patterns, and random strings apart from
     them. Null counts as empty."""
     base = F.concat(*[_found(text, kind) for kind in KINDS[:3]])
-    bounds = F.array(*[F.lit(float(x)) for x in limits])
-    passed = F.filter(_tested(_found(text, "random")), lambda t: t["z"] < F.element_at(bounds, t["size"] + 1))
+    passed = F.filter(_tested(_found(text, "random")), lambda t: t["z"] < HIGHEST_Z)
     both = F.struct(base.alias("base"), F.transform(passed, lambda t: t["span"]).alias("more"))
 
     def merge(x: Column) -> Column:
@@ -146,7 +128,7 @@ def _listed(spans: Column) -> Column:
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Per document: secrets by kind, a digest of the fixed patterns' spans, and all spans as
     ``kind:start:end`` in code points."""
-    found = docs.select("doc_id", secret_spans(random_limits(docs, text), text).alias("found"))
+    found = docs.select("doc_id", secret_spans(text).alias("found"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
@@ -158,7 +140,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with every secret replaced by ``[secret]``; nothing else changes."""
-    spans = secret_spans(random_limits(docs, text), text)
+    spans = secret_spans(text)
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def cut(state: Column, span: Column) -> Column:

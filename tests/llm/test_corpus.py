@@ -247,6 +247,19 @@ def test_secrets_match_plain_patterns_and_are_masked(spark):
     assert masked[2]["text"] == "use [secret] now" and masked[3]["text"] is None and masked[0]["text"].endswith("x😀 [secret] end")
 
 
+def test_ordinary_strings_do_not_hide_random_ones(spark):
+    """Made-up keys are found, and slugs are not, however many of both there are."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    words = "release notes spring summer report annual meeting agenda budget travel guide product".split()
+    for keys in (20, 1000):
+        rows = [(i, "".join(rng.choices(letters, k=rng.randint(24, 64)))) for i in range(keys)]
+        rows += [(i, "-".join(rng.choices(words, k=4)) + "-2024") for i in range(keys, 4 * keys)]
+        found = by_id(secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")))
+        assert sum(found[i]["n_random"] for i in range(keys)) >= 0.9 * keys
+        assert sum(found[i]["n_random"] for i in range(keys, 4 * keys)) <= 0.01 * keys
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(0, 60)), None if i % 3 == 0 else "ab"[i % 2]) for i in range(600)] + [(900, None, "b"), (901, "one two", "tiny")]
