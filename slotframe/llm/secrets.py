@@ -24,7 +24,7 @@ PATTERNS = {
 }
 MIN_VALUE = 8
 REPLACEMENT = "[secret]"
-TESTED = 256  # characters of a long string that the battery looks at
+BLOCK = 1 << 16  # characters of a long string that are taken apart at a time
 # The order of an alphabet means nothing to random strings. Here the letters most common in writing
 # come first and capitals stand apart, so words and names keep to one side and fail the tests.
 _LOWER = "etaoinsrhldcumfpgwybvkxjqz"
@@ -76,21 +76,29 @@ def _tested(spans: Column) -> Column:
     """
     def encoded(s: Column) -> Column:
         letters = F.coalesce(*[F.when(s["text"].rlike(pattern), F.lit(known)) for pattern, known in ALPHABETS.values()])
-        body = F.translate(F.regexp_replace(F.substring(s["text"], 1, TESTED), "=+$", ""), "-_", "+/")
+        body = F.translate(F.regexp_replace(s["text"], "=+$", ""), "-_", "+/")
         return F.struct(s.alias("span"), letters.alias("letters"), F.when(F.length(letters) == 16, F.lower(body)).otherwise(body).alias("body"))
 
-    def numbered(c: Column) -> Column:
-        characters = F.filter(F.split(c["body"], ""), lambda x: x != "")
-        codes = F.transform(characters, lambda x: F.position(x, c["letters"]).cast("double"))
-        return F.struct(c["span"].alias("span"), F.length(c["letters"]).cast("double").alias("k"), F.length(c["body"]).cast("double").alias("n"), codes.alias("codes"))
+    def characters(text: Column) -> Column:
+        return F.filter(F.split(text, ""), lambda x: x != "")
 
     def counted(c: Column) -> Column:
-        codes, middle = c["codes"], (c["k"] + 1) / 2
-        later, earlier = F.slice(codes, 2, TESTED), F.slice(codes, 1, F.size(codes) - 1)
-        squares = _sum(F.transform(F.array_distinct(codes), lambda x: F.pow(F.size(F.filter(codes, lambda y: y == x)), F.lit(2.0))))
-        changes = _sum(F.zip_with(earlier, later, lambda a, b: ((a > middle) != (b > middle)).cast("double")))
-        products = _sum(F.zip_with(earlier, later, lambda a, b: (a - middle) * (b - middle)))
-        return F.struct(*[c[x].alias(x) for x in ("span", "k", "n")], squares.alias("squares"), changes.alias("changes"), products.alias("products"))
+        """Sums over the whole string; one of any length is never an array as a whole."""
+        body, letters, n, k = c["body"], c["letters"], F.length(c["body"]), F.length(c["letters"])
+        squares = _sum(F.transform(characters(letters), lambda x: F.pow((n - F.length(F.replace(body, x, F.lit("")))).cast("double"), F.lit(2.0))))
+        halves = F.concat(F.repeat(F.lit("0"), (k / 2).cast("int")), F.repeat(F.lit("1"), (k / 2).cast("int")))
+        sides = F.call_function("translate", body, letters, halves)
+        changes = _sum(F.transform(F.array(F.lit("01"), F.lit("10")), lambda x: (n - F.length(F.replace(sides, x, F.lit("")))) / 2))
+
+        def follow(state: Column, x: Column) -> Column:
+            away = F.position(x, letters) - (k + 1) / 2
+            return F.struct(away.alias("last"), (state["total"] + state["last"] * away).alias("total"))
+
+        start = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("total"))
+        blocks = F.sequence(F.lit(1), n, F.lit(BLOCK))
+        products = F.aggregate(blocks, start, lambda state, at: F.aggregate(characters(F.substring(body, at, F.lit(BLOCK))), state, follow))["total"]
+        sums = {"k": k.cast("double"), "n": n.cast("double"), "squares": squares, "changes": changes, "products": products}
+        return F.struct(c["span"].alias("span"), *[x.alias(name) for name, x in sums.items()])
 
     def judged(c: Column) -> Column:
         n, k = c["n"], c["k"]
@@ -102,7 +110,7 @@ def _tested(spans: Column) -> Column:
 
     mixed = F.filter(spans, lambda s: s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]"))
     known = F.filter(F.transform(mixed, encoded), lambda c: c["letters"].isNotNull() & (F.length(c["body"]) > 1))
-    return F.transform(F.transform(F.transform(known, numbered), counted), judged)
+    return F.transform(F.transform(known, counted), judged)
 
 
 def secret_spans(text: str = "text") -> Column:

@@ -260,6 +260,18 @@ def test_ordinary_strings_do_not_hide_random_ones(spark):
         assert sum(found[i]["n_random"] for i in range(keys, 4 * keys)) <= 0.01 * keys
 
 
+def test_long_strings_are_judged_as_a_whole(spark, monkeypatch):
+    """Made-up strings whose beginning differs from the rest; small blocks change nothing."""
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    rows = [(0, "A" * 30 + "".join(rng.choices(letters, k=6000))), (1, "".join(rng.choices(letters, k=256)) + "orderly/words/" * 430)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for block in (secrets.BLOCK, 100):
+        monkeypatch.setattr(secrets, "BLOCK", block)
+        found = by_id(secrets.find_secrets(docs))
+        assert [found[i]["spans"] for i in (0, 1)] == ["random:0:6030", ""]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(0, 60)), None if i % 3 == 0 else "ab"[i % 2]) for i in range(600)] + [(900, None, "b"), (901, "one two", "tiny")]
