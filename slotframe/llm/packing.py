@@ -1,8 +1,8 @@
 """Pack documents into training sequences of a fixed length.
 
-Only documents longer than a sequence are cut. Pieces are packed best-fit inside each
-partition; nearly full sequences are final, and the others travel on as single items to be
-merged in later rounds over ever fewer partitions.
+Only documents longer than a sequence are cut. Pieces are dealt to tasks by a hash, so each task
+sees the same mix of lengths however the table is stored, and packs its share best-fit. Sequences
+that can still be merged travel on as single items to a later round.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ from slotframe.llm.tokens import task_encoder, tokenizer_path
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 TOKENIZER = "byte_bpe_50k.json"
-CARRIED = 4096  # open sequences that one task hands on; the fullest beyond them are final
-MERGED_TASKS = 8
+TASK_ITEMS = 16_384  # items that one task packs together, on average
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_BINS = "bin bigint, used int, items array<bigint>, lengths array<int>, final boolean"
+_BINS = "bin bigint, used int, items array<bigint>, lengths array<int>"
 
 
 def cut_lengths(total: int, limit: int) -> list[int]:
@@ -75,65 +74,53 @@ def best_fit(sizes: list[int], limit: int) -> list[list[int]]:
     return bins
 
 
-def _pack(limit: int, nearly_full: int, last: bool):
-    """Pack the bins of one partition as items, a bounded block of them at a time."""
+def _pack(limit: int):
+    """Pack the bins of one partition as items, all together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_bins: list[tuple] = []
-
-        def settle(items: list[tuple]) -> tuple[list[tuple], list[tuple]]:
-            merged = []
-            for group in best_fit([i[0] for i in items], limit):
-                used = sum(items[i][0] for i in group)
-                merged.append((used, *[[x for i in group for x in items[i][k]] for k in (1, 2)]))
-            merged.sort(key=lambda b: b[0])
-            kept = [b for b in merged if b[0] < nearly_full][:CARRIED]
-            return merged[len(kept):], kept
-
-        def table(bins: list[tuple], final: bool) -> pa.RecordBatch:
-            columns = [
-                pa.array([b[1][0] for b in bins], pa.int64()), pa.array([b[0] for b in bins], pa.int32()),
-                pa.array([b[1] for b in bins], pa.list_(pa.int64())), pa.array([b[2] for b in bins], pa.list_(pa.int32())),
-                pa.array([final] * len(bins), pa.bool_()),
-            ]
-            return pa.RecordBatch.from_arrays(columns, ["bin", "used", "items", "lengths", "final"])
-
-        for batch in batches:
-            items = list(zip(*[batch[c].to_pylist() for c in ("used", "items", "lengths")]))
-            full, open_bins = settle(open_bins + items)
-            if full:
-                yield table(full, True)
-        if open_bins:
-            yield table(open_bins, last)
+        items = [row for batch in batches for row in zip(*[batch[c].to_pylist() for c in ("used", "items", "lengths")])]
+        bins = []
+        for group in best_fit([i[0] for i in items], limit):
+            used = sum(items[i][0] for i in group)
+            bins.append((used, *[[x for i in group for x in items[i][k]] for k in (1, 2)]))
+        columns = [
+            pa.array([b[1][0] for b in bins], pa.int64()), pa.array([b[0] for b in bins], pa.int32()),
+            pa.array([b[1] for b in bins], pa.list_(pa.int64())), pa.array([b[2] for b in bins], pa.list_(pa.int32())),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["bin", "used", "items", "lengths"])
 
     return run
 
 
-def pack_items(items: DataFrame, limit: int = SEQUENCE_TOKENS, nearly_full: float = 0.998) -> DataFrame:
+def pack_items(items: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Assign items (``item``, a unique number, and ``length``) to sequences of ``limit``.
 
     Returns ``item``, ``sequence_id`` (the number of the first item in it) and the gapless
-    ``offset``. Every round packs the open sequences of a partition as items and hands on at
-    most ``CARRIED`` of the emptiest, to an eighth of the partitions, so the last task sees a
-    bounded number. Nothing is dropped: sequences that are not handed on are final as they are.
+    ``offset``. Best-fit leaves each task at most one sequence that is no more than half full, and
+    two fuller ones never fit together. So only those few, and as many of the emptiest others,
+    can still be merged; they are packed again until one task holds them all.
     """
-    least = int(limit * nearly_full)
     whole = items.filter(F.col("length") >= limit).select(
         "item", F.col("item").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
     )
     open_bins = items.filter(F.col("length") < limit).select(
         F.col("item").alias("bin"), F.col("length").cast("int").alias("used"), F.array("item").alias("items"),
-        F.array(F.col("length").cast("int")).alias("lengths"), F.lit(False).alias("final"),
+        F.array(F.col("length").cast("int")).alias("lengths"),
     )
-    tasks, finished = max(1, open_bins.rdd.getNumPartitions()), []
+    finished, left = [], open_bins.count()
     while True:
-        last = tasks == 1
-        packed = stored(open_bins.mapInArrow(_pack(limit, least, last), _BINS), "packing-round")
-        finished.append(packed.filter("final"))
-        if last:
+        tasks = -(-left // TASK_ITEMS)
+        dealt = open_bins.repartition(tasks, "bin") if tasks > 1 else open_bins.repartition(1)
+        packed = stored(dealt.mapInArrow(_pack(limit), _BINS), "packing-round")
+        half_empty = packed.filter(F.col("used") * 2 <= limit).count() if tasks > 1 else 0
+        if not half_empty:
+            finished.append(packed)
             break
-        tasks = -(-tasks // MERGED_TASKS)
-        open_bins = packed.filter("not final").repartition(tasks, "bin")
+        left = 2 * half_empty
+        last = packed.select("used", "bin").orderBy("used", "bin").limit(left).agg(F.max(F.struct("used", "bin"))).first()[0]
+        mergeable = (F.col("used") < last["used"]) | ((F.col("used") == last["used"]) & (F.col("bin") <= last["bin"]))
+        finished.append(packed.filter(~mergeable))
+        open_bins = packed.filter(mergeable)
     bins = finished[0]
     for more in finished[1:]:
         bins = bins.unionByName(more)

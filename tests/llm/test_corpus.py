@@ -207,6 +207,20 @@ def test_packing_is_gapless_whole_and_tight(docs, texts):
     assert len(sequences) <= sum(r["length"] for r in rows) // 2048 + 2
 
 
+def test_packing_does_not_depend_on_the_order_of_lengths(spark):
+    """Long items stored before the short ones that fill them need no more sequences than there are long ones."""
+    n, rng = 20_000, random.Random(10)
+    longs = [rng.randint(1100, 1900) for _ in range(n)]
+    lengths = longs + [max(1, 2000 - x) for x in longs]
+    items = spark.createDataFrame(list(enumerate(lengths)), "item bigint, length bigint").coalesce(1)
+    rows = packing.pack_items(items).collect()
+    used = collections.Counter()
+    for r in rows:
+        used[r["sequence_id"]] += lengths[r["item"]]
+    assert sorted(r["item"] for r in rows) == list(range(2 * n)) and max(used.values()) <= 2048
+    assert len(used) <= 1.002 * n
+
+
 def test_token_codes_round_trip_and_random_access():
     rng = np.random.default_rng(4)
     for ids in ([], [0], [255, 256, 65536, 2**32 - 1], rng.integers(0, 70_000, 3000)):
