@@ -2,8 +2,8 @@
 
 A page is parsed into a tree of block elements in which repeated siblings share one node, so
 pages made from one template have equal or nearly equal trees. Trees of the same host are
-aligned by simple tree matching. A node whose text hardly changes over the host's pages belongs
-to the template; the others are slots, and their text is the page's content. What a node's
+aligned by simple tree matching. A node with the same text on most of the host's distinct pages
+belongs to the template; the others are slots, and their text is the page's content. What a node's
 name and class say (menu, footer, advert, ...) rules out slots that vary but are not content.
 """
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from slotframe.llm.shared import stored
 
-MIN_PAGES = 8  # fewer pages of a host cannot show what is constant
-MAX_CONSTANT = 0.1  # distinct texts per page up to which a node is part of the template
+MIN_PAGES = 8  # fewer distinct pages of a host cannot show what is constant
+MOST = 0.5  # a node is part of the template when one text covers more than this share of its pages
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -145,22 +145,22 @@ def _host() -> F.Column:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and node: the page's whole tree, the node's path and a hash of its text."""
+    """Per page: a hash of all its texts and their places, its tree, and a hash of each node's text."""
     for batch in batches:
-        hosts, trees, paths, prints = [], [], [], []
+        rows = []
         for host, page in zip(batch["host"].to_pylist(), batch["html"]):
             texts: dict[tuple[str, ...], list[str]] = {}
             for path, aside, text in page_blocks(page.as_py() or ""):
                 if not aside:
                     texts.setdefault(path, []).append(text)
-            tree = "\n".join("\t".join(p) for p in texts)
-            for path, parts in texts.items():
-                hosts.append(host)
-                trees.append(tree)
-                paths.append("\t".join(path))
-                prints.append(xxhash.xxh64_intdigest(" ".join(parts)) - (1 << 63))
-        arrays = [pa.array(hosts, pa.string()), pa.array(trees, pa.string()), pa.array(paths, pa.string()), pa.array(prints, pa.int64())]
-        yield pa.RecordBatch.from_arrays(arrays, ["host", "tree", "path", "print"])
+            if texts:
+                tree = "\n".join("\t".join(p) for p in texts)
+                prints = [xxhash.xxh64_intdigest(" ".join(parts)) - (1 << 63) for parts in texts.values()]
+                whole = xxhash.xxh64_intdigest(f"{tree}\n{prints}") - (1 << 63)
+                rows.append((host, whole, tree, prints))
+        types = [pa.string(), pa.int64(), pa.string(), pa.list_(pa.int64())]
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "page", "tree", "prints"])
 
 
 def _align(trees: pa.Array, mains: pa.Array, paths: pa.Array) -> pa.Array:
@@ -184,15 +184,20 @@ def _align(trees: pa.Array, mains: pa.Array, paths: pa.Array) -> pa.Array:
 def host_templates(pages: DataFrame) -> DataFrame:
     """Constant nodes per host and tree: ``host``, ``tree`` and ``constant``, their paths.
 
-    Texts are counted with sketches that merge before and after the shuffle, so a host with most
-    of the pages needs no more room than any other.
+    Pages with the same texts in the same places count once, so copies under many addresses weigh
+    no more than one page.
     """
-    nodes = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInArrow(_nodes, "host string, tree string, path string, print bigint")
-    seen = nodes.groupBy("host", "tree", "path").agg(F.count("*").alias("pages"), F.hll_sketch_agg("print").alias("texts"))
-    mains = seen.groupBy("host").agg(F.max(F.struct("pages", "tree"))["tree"].alias("main"))
-    aligned = seen.join(mains, "host").withColumn("node", F.arrow_udf(_align, "string")("tree", "main", "path"))
-    constant = aligned.groupBy("host", "node").agg(F.sum("pages").alias("n"), F.hll_sketch_estimate(F.hll_union_agg("texts")).alias("distinct"))
-    constant = constant.filter((F.col("n") >= MIN_PAGES) & (F.col("distinct") <= F.greatest(F.lit(1.0), F.col("n") * MAX_CONSTANT)))
+    nodes = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInArrow(_nodes, "host string, page bigint, tree string, prints array<bigint>")
+    distinct = stored(nodes.dropDuplicates(["host", "page"]), "distinct-pages").withColumn("layout", F.xxhash64("tree"))
+    trees = distinct.groupBy("host", "layout", "tree").agg(F.count("*").alias("pages"))
+    mains = trees.groupBy("host").agg(F.max(F.struct("pages", "tree"))["tree"].alias("main"))
+    paths = trees.join(mains, "host").select("host", "layout", "tree", "main", F.posexplode(F.split("tree", "\n")).alias("place", "path"))
+    aligned = paths.withColumn("node", F.arrow_udf(_align, "string")("tree", "main", "path"))
+    texts = distinct.select("host", "layout", F.posexplode("prints").alias("place", "print")).groupBy("host", "layout", "place", "print").agg(F.count("*").alias("pages"))
+    placed = texts.join(aligned.select("host", "layout", "place", "node"), ["host", "layout", "place"])
+    covered = placed.groupBy("host", "node", "print").agg(F.sum("pages").alias("pages"))
+    constant = covered.groupBy("host", "node").agg(F.sum("pages").alias("n"), F.max("pages").alias("most"))
+    constant = constant.filter((F.col("n") >= MIN_PAGES) & (F.col("most") > F.col("n") * MOST)).select("host", "node")
     return aligned.join(constant, ["host", "node"]).groupBy("host").agg(F.collect_set(F.concat_ws("\n\n", "tree", "path")).alias("constant"))
 
 

@@ -128,6 +128,14 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
 
+def test_copied_articles_and_section_headings_stay_content(spark):
+    page = "<body><div><h2>Section %d</h2></div><h1>Title %d</h1><p>Story %d</p><section>Same on every page</section></body>"
+    articles = [i for i in range(12) for _ in range(20)] + [50, 51]
+    rows = [(n, f"https://a.example/{n}", page % (i % 3, i, i)) for n, i in enumerate(articles)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {n: f"Section {i % 3} Title {i} Story {i}" for n, i in enumerate(articles)}
+
+
 def test_toxic_words_are_learned_and_disguises_seen_through(spark):
     rng = random.Random(2)
     plain = ["river", "stone", "cloud", "table", "window", "garden", "paper", "music"]
