@@ -14,6 +14,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -91,7 +92,7 @@ def amount(automaton: ahocorasick.Automaton, folded: str) -> float:
         else:  # of entries with the same start, the heaviest counts
             start = end - length + 1
             hits[start] = max(hits.get(start, 0.0), weight)
-    total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in safe))
+    total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in safe))
     return total / math.sqrt(1 + folded.count(" ") / 50)
 
 
@@ -100,9 +101,24 @@ def _features(folded: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in PREFIXES if len(w) > n}
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per feature and label, added up over the partition in bounded blocks."""
+def _phrases(found: ahocorasick.Automaton, folded: str) -> set[str]:
+    """Each word that an entry matches, together with the word before it and with the one after."""
+    hits = {end - length + 1 for end, (length, _) in found.iter(folded)} if len(found) else set()
+    out: set[str] = set()
+    for at in hits:
+        end = folded.index(" ", at + 1)
+        if at:
+            out.add(folded[folded.rindex(" ", 0, at) + 1: end])
+        if end + 1 < len(folded):
+            out.add(folded[at + 1: folded.index(" ", end + 1)])
+    return out
+
+
+def _count_features(batches: Iterator[pa.RecordBatch], lexicon: Lexicon | None = None) -> Iterator[pa.RecordBatch]:
+    """Documents per feature, or per phrase around the lexicon's entries, and label, added up over
+    the partition in bounded blocks."""
     counts: tuple[Counter, Counter] = (Counter(), Counter())
+    features = partial(_phrases, lexicon.automaton()) if lexicon else _features
 
     def block() -> pa.RecordBatch:
         names = list(counts[0].keys() | counts[1].keys())
@@ -111,7 +127,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            counts[toxic].update(_features(fold(text.as_py() or "")))
+            counts[toxic].update(features(fold(text.as_py() or "")))
             if len(counts[0]) + len(counts[1]) > 500_000:
                 yield block()
                 counts[0].clear(), counts[1].clear()
@@ -123,7 +139,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] | None = None) -> L
 
     An entry is a word or word beginning with high log-odds among toxic documents; a longer one
     is dropped where a shorter one does as well. Phrases of an entry and its neighbour that are
-    mostly in clean documents become exceptions.
+    mostly in clean documents, and no more frequent among toxic ones, join the ``exceptions``.
     """
     rows = labelled.select("text", "toxic")
     totals = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
@@ -131,10 +147,12 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] | None = None) -> L
     if not clean or not toxic:
         return Lexicon({}, exceptions or [], [0.0, 1.0], [toxic / max(clean + toxic, 1)] * 2)
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
-    counted = rows.mapInArrow(_count_features, "feature string, clean bigint, toxic bigint").groupBy("feature").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    )
-    best = counted.filter(f"toxic >= {MIN_DOCS}").withColumn("odds", odds).filter(F.col("odds") >= MIN_LOG_ODDS)
+
+    def counted(lexicon: Lexicon | None = None) -> DataFrame:
+        counts = rows.mapInArrow(partial(_count_features, lexicon=lexicon), "feature string, clean bigint, toxic bigint")
+        return counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+    best = counted().filter(f"toxic >= {MIN_DOCS}").withColumn("odds", odds).filter(F.col("odds") >= MIN_LOG_ODDS)
     entries = best.orderBy(F.desc(F.col("odds") * F.col("toxic")), "feature").limit(MAX_ENTRIES).collect()
     kept: dict[str, float] = {}
     for row in sorted(entries, key=lambda r: (len(r["feature"].rstrip()), r["feature"])):
@@ -142,7 +160,9 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] | None = None) -> L
         shorter = max((kept.get(word[:n], 0.0) for n in range(2, len(word))), default=0.0)
         if row["odds"] > shorter + 0.7 or not shorter:
             kept[row["feature"] if row["feature"].rstrip()[1:] not in kept else word] = row["odds"]
-    lexicon = Lexicon(kept, exceptions or [])
+    harmless = counted(Lexicon(kept)).filter(f"clean >= {MIN_DOCS} and clean > toxic").filter(odds <= 0)
+    phrases = [r["feature"] for r in harmless.orderBy(F.desc("clean"), "feature").limit(MAX_ENTRIES).collect()]
+    lexicon = Lexicon(kept, list(dict.fromkeys([*(exceptions or []), *phrases])))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = lexicon.automaton()

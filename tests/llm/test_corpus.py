@@ -161,6 +161,25 @@ def test_exception_phrases_cancel_matches():
     assert toxicity.amount(found, toxicity.fold("the trash can")) == 0 < toxicity.amount(found, toxicity.fold("you tr4sh"))
 
 
+def test_harmless_phrases_are_learned_from_clean_documents(spark):
+    """The made-up insult is also the name of a lamp."""
+    rng = random.Random(12)
+    plain = ["river", "stone", "cloud", "table", "window", "garden", "paper", "music"]
+    rows = []
+    for i in range(1500):
+        words = rng.choices(plain, k=30)
+        if i % 3 == 0:
+            words[5] = "blorgface"
+        elif i % 50 == 1:
+            words[5:7] = ["blorgface", "lamp"]
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.exceptions == ["blorgface lamp"]
+    found = lexicon.automaton()
+    amounts = [toxicity.amount(found, toxicity.fold(t)) for t in ("a blorgface lamp", "a green lamp blorgface", "a blorgface lamp blorgface")]
+    assert amounts[0] == 0 < amounts[1] == amounts[2]
+
+
 def test_likelihood_counts_and_probabilities(docs, texts):
     got = by_id(likelihood.score_texts(docs, ~toxicity.held_out(10, 0), tokenizer_path(likelihood.VOCABULARY)))
     tokens = {i: [*re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()), None] for i, t in texts.items()}
