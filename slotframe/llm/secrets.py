@@ -33,6 +33,7 @@ _DIGITS = "0123456789"
 ALPHABETS = {  # the first that matches holds
     "hex": (r"^(?=.*[a-fA-F])[0-9a-fA-F]+$", _DIGITS + "abcdef"),
     "base32": (r"^[A-Z2-7]+=*$", _UPPER + "234567"),
+    "letters": (r"^[A-Za-z]+=*$", _LOWER + _UPPER),
     "base36": (r"^[a-z0-9]+$", _LOWER + _DIGITS),
     "base36 capitals": (r"^[A-Z0-9]+$", _UPPER + _DIGITS),
     "base62": (r"^[A-Za-z0-9]+=*$", _LOWER + _DIGITS + _UPPER),
@@ -69,7 +70,7 @@ def _sum(values: Column) -> Column:
 
 
 def _tested(spans: Column) -> Column:
-    """Run the battery on spans whose text has letters and digits of a known encoding.
+    """Run the battery on spans whose text is of a known encoding.
 
     ``z`` is the worst of the three statistics, as a standard normal value: near zero for random
     characters, far above for words, names and paths.
@@ -108,8 +109,7 @@ def _tested(spans: Column) -> Column:
         serial = c["products"] / (F.sqrt(n - 1) * (k * k - 1) / 12)
         return F.struct(c["span"].alias("span"), F.greatest(even, F.abs(runs), F.abs(serial)).alias("z"))
 
-    mixed = F.filter(spans, lambda s: s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]"))
-    known = F.filter(F.transform(mixed, encoded), lambda c: c["letters"].isNotNull() & (F.length(c["body"]) > 1))
+    known = F.filter(F.transform(spans, encoded), lambda c: c["letters"].isNotNull() & (F.length(c["body"]) > 1))
     return F.transform(F.transform(known, counted), judged)
 
 

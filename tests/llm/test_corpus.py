@@ -301,6 +301,17 @@ def test_ordinary_strings_do_not_hide_random_ones(spark):
         assert sum(found[i]["n_random"] for i in range(keys, 4 * keys)) <= 0.01 * keys
 
 
+def test_keys_of_letters_alone_are_found(spark):
+    """Made-up keys without a digit, among long words and long numbers."""
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    rows = [(i, "".join(rng.choices(letters, k=32))) for i in range(200)]
+    rows += [(200, "Donaudampfschifffahrtsgesellschaft"), (201, "counterrevolutionaries"), (202, "31415926535897932384626433"), (203, "=" * 40)]
+    found = by_id(secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert sum(found[i]["n_random"] for i in range(200)) >= 180
+    assert [found[i]["n_random"] for i in range(200, 204)] == [0] * 4
+
+
 def test_long_strings_are_judged_as_a_whole(spark, monkeypatch):
     """Made-up strings whose beginning differs from the rest; small blocks change nothing."""
     rng = random.Random(9)
