@@ -8,6 +8,8 @@ partitioning choices of the Spark plans, and ``EQUIVALENT_SQL`` maps job names t
 
 from __future__ import annotations
 
+import itertools
+
 # White space removed around text: ASCII white space, Python's extra separators and the
 # Unicode space characters (written out because RE2's \s is ASCII only).
 _WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -528,6 +530,85 @@ APPROX_TOP_VENUES_SQL = f"""WITH {VALID_BOOKINGS_CTE},
 c AS (SELECT "Venue" AS venue, count(*) AS n FROM valid WHERE "Venue" IS NOT NULL GROUP BY 1)
 SELECT venue, CAST(n AS DOUBLE) AS estimate FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)"""
 
+HOLDER_AT_START_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+entries AS (
+  SELECT view, entity, "Date" AS date, {_SESSION} AS session, source, row_no,
+    loaded_at <= "Date" + CASE WHEN "Start" < 720 THEN INTERVAL 0 HOUR ELSE INTERVAL 12 HOUR END AS known
+  FROM (SELECT 'Staff' AS view, "Staff" AS entity, * FROM valid UNION ALL SELECT 'Venue', "Venue", * FROM valid)
+  WHERE entity IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY view, entity, date, session ORDER BY source DESC, row_no DESC) AS now_rank,
+    row_number() OVER (PARTITION BY view, entity, date, session, known ORDER BY source DESC, row_no DESC) AS known_rank
+  FROM entries
+)
+SELECT n.view, n.entity, n.date, n.session, t.source, t.row_no, n.source AS now_source, n.row_no AS now_row_no
+FROM ranked n LEFT JOIN ranked t
+  ON t.view = n.view AND t.entity = n.entity AND t.date = n.date AND t.session = n.session AND t.known AND t.known_rank = 1
+WHERE n.now_rank = 1"""
+
+PEAK_ROOMS_IN_USE_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+used AS (
+  SELECT DISTINCT "Date" AS date, "Venue" AS venue, unnest(range("Start", "End")) AS minute
+  FROM valid WHERE "Venue" <> 'ONLINE' AND "End" > "Start"
+),
+counted AS (SELECT date, minute, count(*) AS rooms FROM used GROUP BY date, minute),
+peaks AS (SELECT date, max(rooms) AS peak FROM counted GROUP BY date)
+SELECT date, peak, CAST(min(minute) AS INTEGER) AS peak_from, CAST(count(*) AS INTEGER) AS peak_minutes
+FROM counted JOIN peaks USING (date) WHERE rooms = peak GROUP BY date, peak"""
+
+COMMON_FREE_SESSIONS_SQL = f"""WITH {VALID_BOOKINGS_CTE}, {LINES_CTE}, {_HOLIDAY_PARTS}, {_HOLIDAY_DATES_CTE},
+working AS (
+  SELECT CAST(d AS DATE) AS date, session
+  FROM (SELECT unnest(generate_series(DATE '2023-09-01', DATE '2024-02-01', INTERVAL 1 DAY)) AS d), (VALUES ('AM'), ('PM')) s(session)
+  WHERE dayofweek(d) <> 0 AND CAST(d AS DATE) NOT IN (SELECT d FROM holiday_days WHERE d IS NOT NULL)
+),
+members AS (SELECT DISTINCT "Module" AS module, "Staff" AS staff FROM valid WHERE "Module" IS NOT NULL AND "Staff" IS NOT NULL),
+busy AS (SELECT DISTINCT "Staff" AS staff, "Date" AS date, {_SESSION} AS session FROM valid)
+SELECT module, date, session, count(*) AS team, count(*) FILTER (b.staff IS NULL) AS free, count(b.staff) = 0 AS all_free
+FROM members CROSS JOIN working LEFT JOIN busy b USING (staff, date, session)
+GROUP BY module, date, session"""
+
+BOOKING_SERIES_SQL = f"""WITH {VALID_BOOKINGS_CTE}, {LINES_CTE}, {_HOLIDAY_PARTS}, {_HOLIDAY_DATES_CTE},
+held AS (
+  SELECT DISTINCT "Module" AS module, "Task" AS task, "Gp" AS gp, strftime("Date", '%a') AS day, "Start" AS start, "Date" AS date
+  FROM valid WHERE "Module" IS NOT NULL AND "Date" BETWEEN DATE '2023-09-01' AND DATE '2024-11-30'
+),
+classes AS (
+  SELECT module, task, gp, day, start, min(date) AS first_date, max(date) AS last_date, list(date) AS dates
+  FROM held GROUP BY ALL HAVING count(*) > 1
+),
+weeks AS (SELECT *, CAST(unnest(generate_series(first_date, last_date, INTERVAL 7 DAY)) AS DATE) AS week FROM classes)
+SELECT module, task, gp, day, start, first_date, last_date, len(dates) AS held,
+  coalesce(list(week ORDER BY week) FILTER (NOT list_contains(dates, week) AND week IN (SELECT d FROM holiday_days)), []) AS holiday_dates,
+  coalesce(list(week ORDER BY week) FILTER (NOT list_contains(dates, week) AND week NOT IN (SELECT d FROM holiday_days)), []) AS missed_dates
+FROM weeks GROUP BY ALL"""
+
+
+def _column_rules_sql(columns: tuple[str, ...], percent: int) -> str:
+    """Every choice of one or two deciding columns and a decided one, counted by itself."""
+    parts = []
+    for deciding in [*itertools.combinations(columns, 1), *itertools.combinations(columns, 2)]:
+        given = ", ".join(f'"{c}"' for c in deciding)
+        for decided in columns:
+            if decided in deciding:
+                continue
+            filled = " AND ".join(f'"{c}" IS NOT NULL' for c in (*deciding, decided))
+            parts.append(f"""SELECT '{",".join(deciding)}' AS deciding, '{decided}' AS decided, sum(n) AS bookings, sum(most) AS kept
+  FROM (SELECT sum(n) AS n, max(n) AS most FROM (SELECT {given}, count(*) AS n FROM valid WHERE {filled} GROUP BY {given}, "{decided}")
+    GROUP BY {given} HAVING sum(n) > 1)""")
+    union = "\n  UNION ALL ".join(parts)
+    return f"""WITH {VALID_BOOKINGS_CTE.replace("valid AS (", "valid AS MATERIALIZED (")},
+candidates AS ({union}),
+rules AS (SELECT * FROM candidates WHERE 100 * kept >= {percent} * bookings)
+SELECT deciding, decided, CAST(bookings AS BIGINT) AS bookings, CAST(kept AS BIGINT) AS kept FROM rules r
+WHERE NOT EXISTS (
+  SELECT 1 FROM rules s WHERE s.decided = r.decided AND s.deciding <> r.deciding AND list_contains(string_split(r.deciding, ','), s.deciding)
+)"""
+
+
+COLUMN_RULES_SQL = _column_rules_sql(("Date", "Start", "End", "Weekday", "Subject", "Module", "Task", "Gp", "Venue", "Staff"), 95)
+
 EQUIVALENT_SQL: dict[str, str] = {
     "drop_footer": DROP_FOOTER_SQL,
     "distinct_booking_rows": DISTINCT_BOOKING_ROWS_SQL,
@@ -579,4 +660,9 @@ EQUIVALENT_SQL: dict[str, str] = {
     "approx_top_venues": APPROX_TOP_VENUES_SQL,
     "file_version_changes": FILE_VERSION_CHANGES_SQL,
     "timetable_history": TIMETABLE_HISTORY_SQL,
+    "holder_at_start": HOLDER_AT_START_SQL,
+    "peak_rooms_in_use": PEAK_ROOMS_IN_USE_SQL,
+    "common_free_sessions": COMMON_FREE_SESSIONS_SQL,
+    "booking_series": BOOKING_SERIES_SQL,
+    "column_rules": COLUMN_RULES_SQL,
 }

@@ -8,17 +8,20 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotframe import settings
+from slotframe.operators import attendance
 from slotframe.operators import bookings as bk
 from slotframe.operators import holidays as hol
 from slotframe.operators import imputation as imp
-from slotframe.operators import make_up
+from slotframe.operators import make_up, modules, names
 from slotframe.operators import reports as rp
+from slotframe.operators import rooms, rules
 from slotframe.operators import sketches as sk
 from slotframe.operators import slots as sl
 from slotframe.operators import timetable as tt
@@ -340,6 +343,57 @@ def timetable_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.timetable_history(_usable(spark, base_dir), SLOT_VIEWS)
 
 
+def holder_at_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which booking held each person's and room's session when it began, and which does now."""
+    return versions.holder_at_start(_usable(spark, base_dir), SLOT_VIEWS)
+
+
+def likely_same_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and rooms entered under two names that differ by one typing error."""
+    return names.one_error_apart(names.name_counts(_valid(spark, base_dir), SLOT_VIEWS))
+
+
+def best_compatible_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each person and day the bookings that they can really attend."""
+    return attendance.best_compatible_bookings(_valid(spark, base_dir))
+
+
+def rooms_for_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A free, large enough room for as many overridden room bookings as possible."""
+    return rooms.rooms_for_conflicts(_usable(spark, base_dir))
+
+
+def peak_rooms_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's greatest number of rooms in use at once, when and for how long."""
+    return rooms.peak_rooms_in_use(_usable(spark, base_dir))
+
+
+def common_free_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each module's teachers are free in each working session."""
+    return modules.common_free_sessions(_usable(spark, base_dir), _days(spark, base_dir), DEFAULTS)
+
+
+def booking_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly classes with the weeks they miss, and whether a holiday explains them."""
+    holidays = plans.holidays_for(src.read_calendar_pages(spark, base_dir), DEFAULTS)
+    last = DEFAULTS.calendar_end - dt.timedelta(days=1)
+    dates = hol.holiday_dates(holidays, DEFAULTS.holiday_documents, DEFAULTS.calendar_start, last)
+    # At most one row per calendar day.
+    return modules.booking_series(_usable(spark, base_dir), sorted(r.date for r in dates.collect()), DEFAULTS)
+
+
+def column_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules that nearly all bookings keep; the bookings that break them are written beside them."""
+    out = new_version(job_dir(spark, "column_rules"))
+    write_table(rules.coded_columns(_valid(spark, base_dir)), f"{out}/coded")
+    coded = spark.read.parquet(f"{out}/coded")
+    found = rules.find_rules(coded)
+    if found:
+        write_table(rules.rule_breakers(coded, list(found)), f"{out}/breakers", ["deciding", "decided"])
+    publish(spark, out)
+    return rules.rule_table(coded, found)
+
+
 def make_up_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """A free later session for each class lost to a weekend day or holiday of the calendar."""
     params = dataclasses.replace(DEFAULTS, cutoff=DEFAULTS.calendar_end)
