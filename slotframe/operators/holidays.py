@@ -18,8 +18,8 @@ from slotframe.functions import scalars
 
 # A year: exactly four ASCII digits not touching a letter, digit or underscore.
 YEAR_PATTERN = r"(?<![\p{L}\p{N}_])[0-9]{4}(?![\p{L}\p{N}_])"
-# The first parenthesised text of a line.
-NAME_PATTERN = r"\(([^)]+)\)"
+# What stands between a line's first '(' and the next ')', if anything.
+NAME_PATTERN = r"\(([^)]*)\)"
 DIGITS_PATTERN = r"[0-9]+"
 
 
@@ -91,22 +91,26 @@ def _real_date(year: Column, month_no: Column, day: Column) -> Column:
     return F.when(ok & (day <= F.dayofmonth(F.last_day(safe_first))), F.date_add(safe_first, day - 1))
 
 
+def _holiday_name(line: str) -> Column:
+    """The name in parentheses, empty for '()' and null without a pair of them."""
+    return F.when(F.col(line).rlike(NAME_PATTERN), F.regexp_extract(line, NAME_PATTERN, 1))
+
+
 def _holiday_line_parts(lines: DataFrame) -> DataFrame:
     """General-holiday lines with their name, first day, date and the reason they fail."""
-    name = F.regexp_extract(F.col("line"), NAME_PATTERN, 1)
     runs = F.regexp_extract_all(F.col("line"), F.lit(DIGITS_PATTERN), 0)
     month_no = F.array_position(_months(), F.col("month")).cast("int")
     first_day = F.try_element_at(F.col("_runs"), F.lit(1)).try_cast("int")
     parsed = (
         lines.where(F.col("line").contains(settings.GENERAL_HOLIDAY_MARKER))
-        .withColumn("description", name)
+        .withColumn("description", _holiday_name("line"))
         .withColumn("_runs", runs)
         .withColumn("date", _real_date(F.col("year"), F.when(month_no > 0, month_no), first_day))
     )
     reason = (
         F.when(F.col("year").isNull(), "no_year")
         .when(F.col("month").isNull(), "no_month")
-        .when(F.col("description") == "", "no_name")
+        .when(F.col("description").isNull(), "no_name")
         .when(F.size("_runs") == 0, "no_day")
         .when(F.col("date").isNull(), "bad_date")
     )
@@ -138,11 +142,11 @@ def general_holiday_days(lines: DataFrame) -> DataFrame:
         F.col("line").contains(settings.GENERAL_HOLIDAY_MARKER)
         & F.col("year").isNotNull()
         & F.col("month").isNotNull()
-        & (F.regexp_extract(F.col("line"), NAME_PATTERN, 1) != "")
+        & _holiday_name("line").isNotNull()
     )
     runs = qualifying.select(
         "doc_id", "line_no", "year",
-        F.regexp_extract(F.col("line"), NAME_PATTERN, 1).alias("description"),
+        _holiday_name("line").alias("description"),
         month_no.alias("_month_no"),
         F.posexplode(F.regexp_extract_all(F.col("line"), F.lit(DIGITS_PATTERN), 0)).alias("_pos", "_run"),
     )

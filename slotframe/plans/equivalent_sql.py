@@ -299,7 +299,7 @@ FROM ids"""
 _HOLIDAY_PARTS = f"""
 gh AS (
   SELECT doc_id, line_no, line, year, month,
-    regexp_extract(line, '\\(([^)]+)\\)', 1) AS description,
+    CASE WHEN regexp_matches(line, '\\([^)]*\\)') THEN regexp_extract(line, '\\(([^)]*)\\)', 1) END AS description,
     regexp_extract_all(line, '[0-9]+') AS runs,
     list_position({_MONTHS}, month) AS month_no
   FROM lines WHERE contains(line, 'General holiday')
@@ -315,7 +315,7 @@ gh_checked AS (
 ),
 gh_reason AS (
   SELECT *, CASE WHEN year IS NULL THEN 'no_year' WHEN month IS NULL THEN 'no_month'
-    WHEN description = '' THEN 'no_name' WHEN len(runs) = 0 THEN 'no_day'
+    WHEN description IS NULL THEN 'no_name' WHEN len(runs) = 0 THEN 'no_day'
     WHEN hdate IS NULL THEN 'bad_date' END AS reason
   FROM gh_checked
 )"""
@@ -327,7 +327,7 @@ UNPARSED_HOLIDAY_LINES_SQL = f"""WITH {LINES_CTE}, {_HOLIDAY_PARTS}
 SELECT doc_id, line_no, line, reason FROM gh_reason WHERE reason IS NOT NULL"""
 
 GENERAL_HOLIDAY_DAYS_SQL = f"""WITH {LINES_CTE}, {_HOLIDAY_PARTS},
-q AS (SELECT * FROM gh_reason WHERE year IS NOT NULL AND month IS NOT NULL AND description <> ''),
+q AS (SELECT * FROM gh_reason WHERE year IS NOT NULL AND month IS NOT NULL AND description IS NOT NULL),
 r AS (SELECT doc_id, line_no, description, year, month_no, CAST(generate_subscripts(runs, 1) AS INTEGER) AS run_no, unnest(runs) AS run FROM q)
 SELECT doc_id, line_no, run_no, description, TRY_CAST(run AS INTEGER) AS day,
   CASE WHEN TRY_CAST(run AS INTEGER) BETWEEN 1 AND 31

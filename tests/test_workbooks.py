@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
@@ -89,6 +90,46 @@ def test_1904_dates_and_times_typed_as_text(spark):
     assert (r.source, r.Date, r.Start, r.End, r.Staff) == ("b.xlsx", dt.date(2023, 9, 4), 785, None, None)
 
 
+def test_rows_without_numbers_and_iso_date_cells(spark):
+    """Rows and cells without a reference follow the one before; cells may hold ISO dates and times."""
+    folder = tempfile.mkdtemp(prefix="books-")
+    shared = ["Date", "Start", "End", "Staff"]
+    header = "".join(f'<c t="s"><v>{i}</v></c>' for i in range(4))
+    first = '<c t="d"><v>2023-09-04</v></c><c t="d"><v>2023-09-04T08:30:00</v></c><c t="d"><v>10:15:00</v></c><c t="inlineStr"><is><t>Lee</t></is></c>'
+    later = '<c r="B5" t="d"><v>T13:00:00Z</v></c><c><v>0.75</v></c><c t="str"><v>Chan</v></c>'
+    rows = f'<row>{header}</row><row>{first}</row><row/><row r="5">{later}</row><row><c t="d"><v>2023-09-05T00:00:00</v></c></row>'
+    for name, date1904 in (("a.xlsx", False), ("b.xlsx", True)):
+        _book(os.path.join(folder, name), "S", shared, rows, date1904)
+    booked, _ = read_workbooks(spark, folder)
+    want = {(1, dt.date(2023, 9, 4), 510, 615, "Lee"), (4, None, 780, 1080, "Chan"), (5, dt.date(2023, 9, 5), None, None, None)}
+    for name in ("a.xlsx", "b.xlsx"):
+        assert {(r.row_no, r.Date, r.Start, r.End, r.Staff) for r in booked.where(f"source = '{name}'").collect()} == want
+
+
+def test_strict_files_with_parts_in_other_places(spark):
+    """The strict format has other namespaces, and parts may lie anywhere that references lead to."""
+    strict = "http://purl.oclc.org/ooxml"
+    content = io.BytesIO()
+
+    def refs(*targets):
+        return f'<Relationships xmlns="{PKG}">' + "".join(
+            f'<Relationship Id="r{i}" Type="{strict}/officeDocument/relationships/{kind}" Target="{path}"/>' for i, (kind, path) in enumerate(targets)
+        ) + "</Relationships>"
+
+    with zipfile.ZipFile(content, "w") as z:
+        z.writestr("_rels/.rels", refs(("officeDocument", "book/main.xml")))
+        z.writestr("book/_rels/main.xml.rels", refs(("worksheet", "one.xml"), ("sharedStrings", "../text.xml")))
+        z.writestr("book/main.xml", (
+            f'<workbook xmlns="{strict}/spreadsheetml/main" xmlns:r="{strict}/officeDocument/relationships"><sheets><sheet name="S" r:id="r0"/></sheets></workbook>'
+        ))
+        z.writestr("text.xml", f'<sst xmlns="{strict}/spreadsheetml/main"><si><t>Staff</t></si></sst>')
+        z.writestr("book/one.xml", (
+            f'<worksheet xmlns="{strict}/spreadsheetml/main"><sheetData><row><c t="s"><v>0</v></c></row><row><c t="str"><v>Lee</v></c></row></sheetData></worksheet>'
+        ))
+    files = spark.createDataFrame([("a.xlsx", bytearray(content.getvalue()), dt.datetime(2024, 1, 2))], "source string, content binary, loaded_at timestamp_ntz")
+    assert [(r.row_no, r.Staff) for r in booking_rows(parse_workbooks(files)).collect()] == [(1, "Lee")]
+
+
 def test_damaged_files_are_reported_and_do_not_stop_the_job(spark):
     files = spark.createDataFrame(
         [("a.xlsx", bytearray(b"no workbook"), dt.datetime(2024, 1, 2)), ("b.xlsx", bytearray(), dt.datetime(2024, 1, 2))],

@@ -168,9 +168,12 @@ def test_holiday_lines_that_fail(spark):
         "31 General holiday (X)": "bad_date",
         "3 General holiday Quiet Day": "no_name",
         "General holiday (No day)": "no_day",
-        "4 General holiday ()": "no_name",
     }
-    assert hol.holiday_calendar(pages, [2]).count() == 0
+    # Empty parentheses name a holiday without a name, which still counts.
+    holidays = hol.holiday_calendar(pages, [2])
+    assert [(r.description, r.date) for r in holidays.collect()] == [("", dt.date(2023, 9, 4))]
+    masked = hol.holiday_dates(holidays, [7], dt.date(2023, 9, 1), dt.date(2023, 9, 30))
+    assert [r.date for r in masked.collect()] == [dt.date(2023, 9, 4)]
     suspended = {(r.description, r.date) for r in hol.class_suspensions(lines).collect()}
     assert suspended == {
         ("No classes1", dt.date(2023, 12, 29)),
