@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotframe.llm.shared import text_slices, word_hashes, word_spans
+from slotframe.llm.tokens import drop_encoder
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -58,6 +59,7 @@ def repeated_words(hashes: np.ndarray, rows: np.ndarray, n_rows: int, window: in
 
 
 def _measure(texts: pa.Array) -> pa.Array:
+    drop_encoder()
     press = zstandard.ZstdCompressor(level=3)
 
     def ratio(piece: bytes) -> float:

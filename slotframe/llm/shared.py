@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotframe.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = (1 << 20) - 1
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -93,13 +93,22 @@ _POWERS: dict[str, np.ndarray] = {}
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    if len(_POWERS.get("up", ())) < n:
-        size = 1 << max(16, (n - 1).bit_length())
+    """Powers of an odd base modulo 2**64, and of its inverse. Those for an ordinary slice of text
+    are kept; longer ones, for a very long text, are made anew and go with it."""
+
+    def powers(size: int) -> dict[str, np.ndarray]:
+        made = {}
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base & _MASK, np.uint64)
             steps[0] = 1
-            _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
+            made[name] = np.cumprod(steps, dtype=np.uint64)
+        return made
+
+    if n > SLICE_BYTES + 1:
+        long = powers(n)
+        return long["up"], long["down"]
+    if not _POWERS:
+        _POWERS.update(powers(SLICE_BYTES + 1))
     return _POWERS["up"], _POWERS["down"]
 
 

@@ -21,6 +21,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SHORT_FORMS = "'s|'t|'re|'ve|'m|'ll|'d"
 _BYTE_LEVEL = re.compile(f"{_SHORT_FORMS}| ?[{_LETTERS}]+| ?[0-9]+| ?[^ \\n{_LETTERS}0-9]+|\\n")
 _WORD_END = re.compile(f"{_SHORT_FORMS}|[{_LETTERS}]+|[0-9]|[^ \\n{_LETTERS}0-9]+")
+_KEPT = "_slotframe_task_encoders"
 MAX_WORDS = 900_000
 MAX_PIECES = 600_000
 
@@ -116,9 +117,14 @@ def task_encoder(definition: str) -> TextEncoder:
     """The encoder for a definition, kept with its tables for later tasks of the same worker.
 
     Spark reuses its Python workers, but sends functions anew with every task; only what hangs on
-    an imported module outlives a task.
+    an imported module outlives a task. Steps that need memory of their own call ``drop_encoder``.
     """
-    kept = sys.modules.setdefault("_slotframe_task_encoders", ModuleType("_slotframe_task_encoders"))
+    kept = sys.modules.setdefault(_KEPT, ModuleType(_KEPT))
     if getattr(kept, "definition", None) != definition:
         kept.definition, kept.encoder = definition, TextEncoder(definition)
     return kept.encoder
+
+
+def drop_encoder() -> None:
+    """Free the tables that earlier encoding tasks left in this worker."""
+    sys.modules.pop(_KEPT, None)
