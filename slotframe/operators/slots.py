@@ -136,40 +136,6 @@ def describe_winners(won: DataFrame, rows: DataFrame, specs: Sequence[ViewSpec])
     )
 
 
-def described_entries(rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
-    """Every booking's entry in every view, already described, before any winner is chosen.
-
-    Used where entries are kept as state (streaming), so a later winner can be taken
-    without going back to the bookings.
-    """
-    available = set(rows.columns)
-    views = [s.view for s in specs]
-    for v in views:
-        if v not in available:
-            raise ValueError(f"bookings have no column {v!r} for that view")
-    pairs = F.explode(F.array(*[
-        F.struct(
-            F.lit(s.view).alias("view"),
-            F.col(s.view).cast("string").alias("entity"),
-            scalars.render_template(s.template, available).alias("detail"),
-            (scalars.parse_head_count(s.count_column) if s.count_column and s.count_column in available
-             else F.lit(None).cast("int")).alias("students"),
-        )
-        for s in specs
-    ]))
-    return (
-        rows.select(
-            *ROW_KEY, F.col("Date").alias("_date"), scalars.session_of("Start").alias("session"),
-            scalars.duration_hours("Start", "End").alias("hours"), pairs.alias("_pair"),
-        )
-        .select(
-            "_pair.view", "_pair.entity", F.col("_date").alias("date"), "session", *ROW_KEY,
-            "_pair.detail", "hours", F.col("_pair.students").cast("int").alias("students"),
-        )
-        .where(F.col("entity").isNotNull())
-    )
-
-
 def slot_measures(rows: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
     """Winning slots with hours and head count but no description: the winners carry the
     times and head-count text they need, so no join back to the full bookings is made.
@@ -206,9 +172,12 @@ def slot_conflicts(rows: DataFrame, views: Sequence[str]) -> DataFrame:
     bookings across tasks.
     """
     entries = view_entries(rows, views).distinct()
-    won = winners(entries).select(
-        *SLOT_KEY, F.col("source").alias("winner_source"), F.col("row_no").alias("winner_row_no")
-    )
+    return overridden(entries, winners(entries))
+
+
+def overridden(entries: DataFrame, won: DataFrame) -> DataFrame:
+    """The entries that are not their slot's winner, with that winner."""
+    won = won.select(*SLOT_KEY, F.col("source").alias("winner_source"), F.col("row_no").alias("winner_row_no"))
     return (
         entries.join(won, SLOT_KEY)
         .where((F.col("source") != F.col("winner_source")) | (F.col("row_no") != F.col("winner_row_no")))

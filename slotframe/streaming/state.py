@@ -1,11 +1,9 @@
 """Durable state for micro-batch upserts on plain Parquet tables.
 
 State tables are partitioned by a hash bucket of their key. A micro-batch touches only the
-buckets its own keys fall in: new rows are appended after an anti-join against what those
-buckets already hold, and derived tables are recomputed for those buckets and swapped in
-with dynamic partition overwrite. Every step is a function of durable state, so a batch
-replayed after a failure (same batch id, same input) rewrites the same rows and appends
-nothing twice.
+buckets its own keys fall in: tables are recomputed for those buckets and swapped in with
+dynamic partition overwrite. Every step is a function of durable state, so a batch replayed
+after a failure (same batch id, same input) rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -52,25 +50,6 @@ def in_buckets(df: DataFrame, buckets: Sequence[int]) -> DataFrame:
     return df.where(F.col(BUCKET).isin(*buckets))
 
 
-def append_new(
-    batch: DataFrame, path: str, keys: Sequence[str], schema: T.StructType, buckets: Sequence[int] | None = None
-) -> DataFrame:
-    """Append rows whose key is not yet stored; returns the rows appended.
-
-    Only the buckets present in ``batch`` (or the ``buckets`` given) are read for the
-    anti-join.
-    """
-    spark = batch.sparkSession
-    buckets = touched_buckets(batch) if buckets is None else list(buckets)
-    if not buckets:
-        return batch
-    stored = in_buckets(read_or_empty(spark, path, schema), buckets).select(BUCKET, *keys)
-    fresh = batch.join(stored, [BUCKET, *keys], "left_anti")
-    # Rows of one bucket go to one task, so each bucket gets one new file per batch.
-    fresh.select(*schema.fieldNames()).repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
-    return fresh
-
-
 LIVE = "_live"
 
 
