@@ -547,6 +547,24 @@ FROM ranked n LEFT JOIN ranked t
   ON t.view = n.view AND t.entity = n.entity AND t.date = n.date AND t.session = n.session AND t.known AND t.known_rank = 1
 WHERE n.now_rank = 1"""
 
+UNRESOLVED_CONFLICT_REMINDERS_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+files AS (
+  SELECT DISTINCT source, loaded_at, nullif(regexp_extract(source, '(?s)^(.*)_v(0|[1-9][0-9]*)\\.xlsx$', 1), '') AS stem,
+    TRY_CAST(regexp_extract(source, '(?s)^(.*)_v(0|[1-9][0-9]*)\\.xlsx$', 2) AS BIGINT) AS version
+  FROM bookings
+),
+entries AS (
+  SELECT view, entity, "Date" AS date, {_SESSION} AS session, source, loaded_at, "Date" - INTERVAL 7 DAY AS deadline
+  FROM (SELECT 'Staff' AS view, "Staff" AS entity, * FROM valid UNION ALL SELECT 'Venue', "Venue", * FROM valid WHERE "Venue" <> 'ONLINE')
+  WHERE entity IS NOT NULL
+)
+SELECT view, entity, date, session, count(*) AS bookings
+FROM entries e JOIN files f ON f.source = e.source
+WHERE e.loaded_at <= deadline AND NOT EXISTS (
+  SELECT 1 FROM files g WHERE g.stem = f.stem AND g.version > f.version AND g.loaded_at <= e.deadline
+)
+GROUP BY view, entity, date, session HAVING count(*) > 1"""
+
 PEAK_ROOMS_IN_USE_SQL = f"""WITH {VALID_BOOKINGS_CTE},
 used AS (
   SELECT DISTINCT "Date" AS date, "Venue" AS venue, unnest(range("Start", "End")) AS minute
