@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-RAW = frozenset("script style noscript template textarea title iframe svg math select button object".split())
+RAW = frozenset("script style noscript template textarea title iframe svg select button object".split())
 VOID = frozenset("hr".split())
 # Blocks that end when the next of their kind, or a block around them, begins.
 CLOSED_BY = {
@@ -38,28 +39,53 @@ CLOSED_BY = {
 }
 LEAVES_OPEN = frozenset("ul ol dl table".split())
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog fieldset".split())
+# A form or a block with such a name can also wrap the whole page; then it says nothing.
+NEVER_WRAPS = frozenset("nav header footer aside menu dialog".split())
+ARTICLES = frozenset(["article", "main"])
+WHOLE_PAGE = 0.9  # share of a page's text that only a wrapper holds, on pages without an article element
+DEEPEST = 64  # blocks nested deeper share the node of this level
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
     r"newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
+class _Aside:
+    """An element that its tag or name sets aside, unless it turns out to wrap the article."""
+
+    def __init__(self, may_wrap: bool, around: _Aside | None) -> None:
+        self.may_wrap, self.around = may_wrap, around
+        self.has_article, self.size, self.out = False, 0, False
+
+
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """Blocks of text in page order: the path of their element, whether it is set aside by name,
-    and the text with character references decoded and white space collapsed."""
-    stack: list[tuple[str, str, bool]] = [("html", "html", False)]  # tag, node name, set aside
-    out: list[tuple[tuple[str, ...], bool, str]] = []
+    """Blocks of text in page order: the path of their element, whether it is set aside by tag or
+    name, and the text with character references decoded and white space collapsed.
+
+    An article's own header belongs to it. The body's name never counts, nor that of a block or
+    form around the article or around nearly all text.
+    """
+    stack: list[tuple[str, str, _Aside | None]] = [("html", "html", None)]  # tag, node name, set aside
+    opened: Counter[str] = Counter()
+    asides: list[_Aside] = []
+    found: list[tuple[tuple[str, ...], _Aside | None, str]] = []
     held: list[str] = []
-    at, end_raw = 0, None
+    at, end_raw, articles = 0, None, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append((tuple(s[1] for s in stack), stack[-1][2], text))
+            if stack[-1][2]:
+                stack[-1][2].size += len(text)
+            found.append((tuple(s[1] for s in stack[:DEEPEST]), stack[-1][2], text))
+
+    def close(level: int) -> None:
+        opened.subtract(s[0] for s in stack[level:])
+        del stack[level:]
 
     for token in _TOKEN.finditer(page):
         closing, tag, rest = token[1], (token[2] or "").lower(), token[3] or ""
@@ -81,26 +107,45 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
         elif tag in BLOCKS:
             flush()
             if closing:
-                open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if open_at:
-                    del stack[open_at:]
+                if opened[tag]:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
                 continue
             if tag == "body":
-                del stack[1:]
-            for i in range(len(stack) - 1, 0, -1):
+                close(1)
+            may_end = any(opened[other] and tag in ends for other, ends in CLOSED_BY.items())
+            for i in range(len(stack) - 1, 0, -1) if may_end else ():
                 if tag in CLOSED_BY.get(stack[i][0], ()):
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i][0] in LEAVES_OPEN:
                     break
             if tag not in VOID:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if rest else ""
-                aside = stack[-1][2] or tag in ASIDE_TAGS or bool(names and ASIDE_NAMES.search(names))
-                stack.append((tag, f"{tag}.{names}" if names else tag, aside))
+                named = bool(names and tag != "body" and ASIDE_NAMES.search(names))
+                own_header = tag == "header" and any(opened[t] for t in ARTICLES)
+                around = stack[-1][2]
+                if tag in ARTICLES and not named:
+                    articles += 1
+                    if around:
+                        around.has_article = True
+                if named or (tag in ASIDE_TAGS and not own_header):
+                    around = _Aside(tag not in NEVER_WRAPS, around)
+                    asides.append(around)
+                stack.append((tag, f"{tag}.{names}" if names else tag, around))
+                opened[tag] += 1
     if not end_raw:
         held.append(page[at:])
         flush()
-    return out
+    whole = sum(len(text) for *_, text in found)
+
+    for aside in reversed(asides):  # inner elements come later
+        if aside.around:
+            aside.around.size += aside.size
+            aside.around.has_article |= aside.has_article
+    for aside in asides:
+        wraps = aside.may_wrap and (aside.has_article or (not articles and aside.size >= WHOLE_PAGE * whole))
+        aside.out = not wraps or (aside.around is not None and aside.around.out)
+    return [(path, aside is not None and aside.out, text) for path, aside, text in found]
 
 
 Tree = tuple  # (name, children)
