@@ -79,14 +79,14 @@ def _total_columns(specs: Sequence[ViewSpec]):
     return sums, finish
 
 
-def entity_totals(slots: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
+def entity_totals(slots: DataFrame, specs: Sequence[ViewSpec], keys: Sequence[str] = ("view", "entity")) -> DataFrame:
     """Per view and entity: exact sum of hours truncated toward zero, and the sum of head
     counts (0 when all are null) for views with a count column, else null.
 
     Totals cover every date: inside or outside the calendar, masked or after the cut-off.
     """
     sums, finish = _total_columns(specs)
-    return slots.groupBy("view", "entity").agg(*sums).select("view", "entity", *finish)
+    return slots.groupBy(*keys).agg(*sums).select(*keys, *finish)
 
 
 def total_labels(totals: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:

@@ -29,6 +29,7 @@ from slotframe.operators import versions
 from slotframe.plans import timetables as plans
 from slotframe.session import job_dir
 from slotframe.sinks import grids
+from slotframe.sinks.timetable_files import LEADING_COLUMNS, file_timetables
 from slotframe.sources import workbooks
 from slotframe.sinks.tables import new_version, publish, read_back, write_table, write_views
 from slotframe.sources import tables as src
@@ -449,15 +450,32 @@ def booked_grid_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return grids.read_csv(grid, path)
 
 
-def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Booking rows of all stored workbooks. Next to them the run writes the header manifest and
-    the list of unreadable files."""
+def _parsed_workbooks(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Parse all stored workbooks once and write the result, and the unreadable files, under ``root``."""
     stored = spark.read.parquet(src.table_path(base_dir, "workbooks")).select(
         F.col("path").alias("source"), "content", F.col("modified_at").alias("loaded_at")
     )
-    root = job_dir(spark, "read_workbooks", uuid.uuid4().hex)
     workbooks.parse_workbooks(stored).write.parquet(f"{root}/parsed")
     parsed = spark.read.parquet(f"{root}/parsed")
-    workbooks.header_manifest(parsed).write.parquet(f"{root}/headers")
     parsed.where("error is not null").select("source", "error").write.parquet(f"{root}/unreadable")
+    return parsed
+
+
+def read_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking rows of all stored workbooks. Next to them the run writes the header manifest and
+    the list of unreadable files."""
+    root = job_dir(spark, "read_workbooks", uuid.uuid4().hex)
+    parsed = _parsed_workbooks(spark, base_dir, root)
+    workbooks.header_manifest(parsed).write.parquet(f"{root}/headers")
     return workbooks.booking_rows(parsed)
+
+
+def workbook_timetables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn every stored booking workbook into a timetable workbook and write them as a table of
+    files, beside the list of unreadable ones; returns the written cells from column 5 on."""
+    out = new_version(job_dir(spark, "workbook_timetables"))
+    rows = workbooks.booking_rows(_parsed_workbooks(spark, base_dir, out))
+    write_table(file_timetables(rows, _specs(spark, base_dir, SLOT_VIEWS), _days(spark, base_dir), DEFAULTS), f"{out}/files")
+    publish(spark, out)
+    cells = workbooks.workbook_cells(spark.read.parquet(f"{out}/files"))
+    return cells.where((F.col("sheet_column") > len(LEADING_COLUMNS)) & (F.col("value") != settings.PUBLIC_HOLIDAY_MARK))

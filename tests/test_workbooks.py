@@ -8,6 +8,14 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
+from slotframe.operators import bookings as bk
+from slotframe.operators import slots as sl
+from slotframe.plans import jobs
+from slotframe.plans.timetables import build_parts
+from slotframe.settings import TimetableSettings
+from slotframe.sources.tables import read_calendar_pages, read_view_templates
 from slotframe.sources.workbooks import booking_rows, header_manifest, parse_workbooks, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -138,3 +146,35 @@ def test_damaged_files_are_reported_and_do_not_stop_the_job(spark):
     parsed = parse_workbooks(files)
     assert booking_rows(parsed).count() == 0 and header_manifest(parsed).count() == 0
     assert [r.source for r in parsed.where("error is not null").orderBy("source").collect()] == ["a.xlsx", "b.xlsx"]
+
+
+def test_timetable_files_hold_each_files_own_timetable(spark, small_dir):
+    """Every written cell is where the ordinary timetable of that file's rows alone puts it."""
+    params = TimetableSettings()
+    rows = jobs.read_workbooks(spark, small_dir)
+    written = {}
+    for r in jobs.workbook_timetables(spark, small_dir).collect():
+        written.setdefault(r.path, {})[r.sheet, r.sheet_row, r.sheet_column] = r.value
+    with_bookings = {r.source for r in bk.usable_rows(rows).select("source").distinct().collect()}
+    assert written.keys() == with_bookings and len(with_bookings) > 2
+    for path in sorted(with_bookings)[:2]:
+        own = rows.where(F.col("source") == path)
+        parts = build_parts(own, read_view_templates(spark, small_dir), read_calendar_pages(spark, small_dir), params, ["Staff", "Venue"])
+        place = {(r.view, r.entity): r.position for r in sl.entity_order(parts.usable, ["Staff", "Venue"]).collect()}
+        want = {}
+
+        def put(view, row, column, value):
+            if value is not None:
+                want[view, row, column] = value if isinstance(value, str) else f"{float(value):g}"
+
+        for c in parts.cells.collect():
+            width = 3 if c.view == "Venue" else 2
+            column = 5 + (place[c.view, c.entity] - 1) * width
+            put(c.view, 1, column, c.entity)
+            put(c.view, 1, column + 1, c.total_hours)
+            put(c.view, 1, column + 2, c.total_students)
+            if c.status == "booking":
+                row = 2 + 2 * (c.date - params.calendar_start).days + (c.session == "PM")
+                for i, value in enumerate((c.detail, c.hours, c.students)):
+                    put(c.view, row, column + i, value)
+        assert written[path] == {k: v for k, v in want.items() if v != ""}
