@@ -206,7 +206,7 @@ def timetable_cells(
     'PH' on weekend days and holiday dates, a status, and the entity's totals.
 
     One aggregate per entity gives its totals and its winners inside the grid, at most one per
-    grid session; the sessions are then generated from that row and each looks its winner up.
+    grid session; that row then gives a cell for each winner and one for every session left.
     So winners are chosen and moved once, and the grid is never shuffled. ``holiday_dates`` (at
     most one row per calendar day) is broadcast.
     """
@@ -215,14 +215,17 @@ def timetable_cells(
     winner = F.struct(session_number(first).alias("number"), F.struct("detail", "hours", "students").alias("cell"))
     sums, finish = _total_columns(specs)
     entities = slots.groupBy("view", "entity").agg(
-        *sums, F.map_from_entries(F.collect_list(F.when(F.col("date").between(F.lit(first), F.lit(last)), winner))).alias("_cells")
+        *sums, F.collect_list(F.when(F.col("date").between(F.lit(first), F.lit(last)), winner)).alias("_cells")
     )
     length = max(0, (last - first).days + 1) * in_day
     numbers = F.sequence(F.lit(0), F.lit(length - 1)) if length else F.array().cast("array<int>")
-    grid = entities.select("view", "entity", *finish, "_cells", F.explode(numbers).alias("_number"))
+    no_cell = F.lit(None).cast("struct<detail:string,hours:decimal(6,2),students:int>").alias("cell")
+    free = F.transform(F.array_except(numbers, F.col("_cells.number")), lambda n: F.struct(n.alias("number"), no_cell))
+    grid = entities.select("view", "entity", *finish, F.explode(F.concat("_cells", free)).alias("_slot"))
+    grid = grid.select("*", F.col("_slot.number").alias("_number"))
     date, session = numbered_session("_number", first)
     placed = grid.select(
-        "view", "entity", "total_hours", "total_students", F.col("_cells")[F.col("_number")].alias("_cell"),
+        "view", "entity", "total_hours", "total_students", F.col("_slot.cell").alias("_cell"),
         date.alias("date"), session.alias("session"),
     )
     # Labels and the mask depend on the date alone: computed once per grid day (a fixed

@@ -506,6 +506,17 @@ SELECT stem, version, previous_version, CASE WHEN sum(n) > 0 THEN 'added' ELSE '
 FROM (SELECT * FROM newer UNION ALL SELECT * FROM older)
 GROUP BY stem, version, previous_version, {_COMPARED} HAVING sum(n) <> 0"""
 
+RESUBMITTED_FILES_SQL = f"""WITH {VALID_BOOKINGS_CTE},
+held AS MATERIALIZED (SELECT DISTINCT source, CAST(to_json([{', '.join(f"CAST({c.strip()} AS VARCHAR)" for c in _COMPARED.split(','))}]) AS VARCHAR) AS booking FROM valid),
+sizes AS (SELECT source, count(*) AS n FROM held GROUP BY source),
+pairs AS (
+  SELECT a.source, b.source AS other_source, count(*) AS shared
+  FROM held a JOIN held b ON a.booking = b.booking AND a.source < b.source GROUP BY a.source, b.source
+)
+SELECT b.source, other_source, s.n AS bookings, o.n AS other_bookings, shared
+FROM pairs b JOIN sizes s ON s.source = b.source JOIN sizes o ON o.source = other_source
+WHERE 2 * shared >= least(s.n, o.n)"""
+
 TIMETABLE_HISTORY_SQL = f"""WITH {VALID_BOOKINGS_CTE},
 entries AS (
   SELECT view, entity, "Date" AS date, {_SESSION} AS session, source, row_no, loaded_at
@@ -679,6 +690,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "file_version_changes": FILE_VERSION_CHANGES_SQL,
     "timetable_history": TIMETABLE_HISTORY_SQL,
     "holder_at_start": HOLDER_AT_START_SQL,
+    "resubmitted_files": RESUBMITTED_FILES_SQL,
     "peak_rooms_in_use": PEAK_ROOMS_IN_USE_SQL,
     "common_free_sessions": COMMON_FREE_SESSIONS_SQL,
     "booking_series": BOOKING_SERIES_SQL,

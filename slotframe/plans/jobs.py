@@ -22,6 +22,7 @@ from slotframe.operators import imputation as imp
 from slotframe.operators import make_up, modules, names
 from slotframe.operators import reports as rp
 from slotframe.operators import rooms, rules
+from slotframe.operators.resubmissions import resubmitted_files as resubmitted
 from slotframe.operators import sketches as sk
 from slotframe.operators import slots as sl
 from slotframe.operators import timetable as tt
@@ -339,6 +340,11 @@ def file_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.file_version_changes(_bookings(spark, base_dir), _valid(spark, base_dir))
 
 
+def resubmitted_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that share at least half of the smaller one's bookings, whatever their names."""
+    return resubmitted(_valid(spark, base_dir))
+
+
 def timetable_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which booking held each person's and room's session, from when until when."""
     return versions.timetable_history(_usable(spark, base_dir), SLOT_VIEWS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slotframe.operators import names, reports, rooms, rules, versions
 from slotframe.operators import slots as sl
+from slotframe.operators.resubmissions import resubmitted_files
 from slotframe.operators.attendance import best_compatible_bookings
 from slotframe.plans import jobs
 from slotframe.sources import tables as src
@@ -215,3 +216,20 @@ def test_rules_and_the_bookings_that_break_them(spark):
     assert found[weekday] == (200, 195)
     broken = rules.rule_breakers(coded, [weekday], columns).collect()
     assert {tuple(r) for r in broken} == {("Module", "Weekday", "f", n) for n in range(40, 201, 40)}
+
+
+# Files -----------------------------------------------------------------------------------
+
+
+def test_files_that_share_half_of_the_smaller_one(spark):
+    """Random files over few bookings, so that many hold the same ones, against all pairs."""
+    rng = random.Random(7)
+    held = {f"f{i}.xlsx": {rng.choice([rng.randrange(12), rng.randrange(60)]) for _ in range(rng.randint(1, 14))} for i in range(60)}
+    held["copy.xlsx"] = held["f3.xlsx"]
+    rows = [(source, i, DAY, n, n + 10, None if n % 5 else "R", "R" if n % 5 else None, "1") for source, have in held.items() for i, n in enumerate([*have, *have])]
+    want = {
+        (a, b, len(held[a]), len(held[b]), len(held[a] & held[b]))
+        for a, b in itertools.combinations(sorted(held), 2) if 2 * len(held[a] & held[b]) >= min(len(held[a]), len(held[b]))
+    }
+    got = [tuple(r) for r in resubmitted_files(frame(spark, rows)).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
