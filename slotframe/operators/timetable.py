@@ -89,19 +89,20 @@ def entity_totals(slots: DataFrame, specs: Sequence[ViewSpec], keys: Sequence[st
     return slots.groupBy(*keys).agg(*sums).select(*keys, *finish)
 
 
-def total_labels(totals: DataFrame, specs: Sequence[ViewSpec]) -> DataFrame:
+def total_labels(totals: DataFrame, specs: Sequence[ViewSpec], metrics: Sequence[str] = settings.METRICS) -> DataFrame:
     """Header labels with totals: '<entity>(Hours:<n>)' for every entity and
-    '<entity>(Student Number:<n>)' for views with a count column."""
+    '<entity>(Student Number:<n>)' for views with a count column. ``metrics`` names the two."""
+    hours, students = metrics
     counted = [s.view for s in specs if s.count_column]
     metrics = F.array(
-        F.struct(F.lit(settings.HOURS_METRIC).alias("metric"), F.col("total_hours").alias("total")),
+        F.struct(F.lit(hours).alias("metric"), F.col("total_hours").alias("total")),
         F.struct(
-            F.lit(settings.STUDENTS_METRIC).alias("metric"),
+            F.lit(students).alias("metric"),
             F.when(F.col("view").isin(*counted) if counted else F.lit(False), F.col("total_students")).alias("total"),
         ),
     )
     rows = totals.select("view", "entity", F.explode(metrics).alias("_m")).where(
-        (F.col("_m.metric") == settings.HOURS_METRIC)
+        (F.col("_m.metric") == hours)
         | (F.col("view").isin(*counted) if counted else F.lit(False))
     )
     return rows.select(

@@ -102,7 +102,7 @@ def run_timetables(
     slots = spark.read.parquet(paths["slots"])
     holidays = spark.read.parquet(paths["holidays"])
     totals = tt.entity_totals(slots, specs)
-    labelled = totals.join(tt.total_labels(totals, specs), ["view", "entity"], "left")
+    labelled = totals.join(tt.total_labels(totals, specs, params.metrics), ["view", "entity"], "left")
     write_table(labelled, paths["totals"], ["view"])
     dates = hol.holiday_dates(holidays, params.holiday_documents, params.calendar_start, params.last_grid_date)
     write_table(tt.timetable_cells(slots, specs, dates, params), paths["timetable"], ["view"])

@@ -23,9 +23,8 @@ MONTH_NAMES = (
 # Three-letter English month abbreviations, lower case, for suspension lines.
 MONTH_ABBREVIATIONS = tuple(name[:3].lower() for name in MONTH_NAMES)
 
-# Statistic names used in header labels such as 'R101(Hours:13)'.
-HOURS_METRIC = "Hours"
-STUDENTS_METRIC = "Student Number"
+# Default names of the two statistics, hours and head count, in header labels such as 'R101(Hours:13)'.
+METRICS = ("Hours", "Student Number")
 
 # Cell values and classes of a timetable.
 PUBLIC_HOLIDAY_MARK = "PH"
@@ -60,6 +59,7 @@ class TimetableSettings:
     holiday_documents: tuple[int, ...] = (1,)
     include_suspensions: bool = False
     views: tuple[str, ...] | None = None
+    metrics: tuple[str, str] = METRICS
 
     @property
     def last_grid_date(self) -> dt.date:
