@@ -10,6 +10,7 @@ Rates are then rounded to whole copies, passing the error on from document to do
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from slotframe.llm.shared import WORD, numbered, stored
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
-MAX_STEPS = 40
+NEWTON_STEPS = 30
 TOLERANCE = 1e-4
 GROUP_DOCS = 1_000
 
@@ -58,7 +59,11 @@ def _rate(multiplier: str, size: str, mean: str, most: int) -> F.Column:
 
 
 def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
-    """Add each source's ``multiplier``, by Newton steps that stay inside a bracket."""
+    """Add each source's ``multiplier``, by Newton steps that stay inside a bracket.
+
+    Ends only when every source meets its target. Should Newton steps not get there, the bracket
+    is halved instead, which must: the words taken grow steadily with the multiplier.
+    """
     counts = stored(sizes.filter("size > 0").groupBy("source_key", "size").agg(F.count("*").alias("n")), "mix-sizes")
     full = F.col("target") >= F.col("most") * (1 - 1e-9)
     state = targets.select(
@@ -66,7 +71,7 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
         F.when(full, 1e12).otherwise(0.0).alias("multiplier"), F.lit(-1e6).alias("low"), F.lit(1e6).alias("high"), full.alias("done"),
     )
     state = stored(state, "mix-state")
-    for _ in range(MAX_STEPS):
+    for steps in count():
         rate = _rate("multiplier", "size", "mean", max_copies)
         words = F.col("n") * F.col("size") * rate
         slope = words * (1 - rate / max_copies) * F.col("size") / F.col("mean")
@@ -80,8 +85,8 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
         step = F.col("multiplier") + F.try_divide(F.col("target") - F.col("words"), F.col("slope"))
         # Outside the bracket, or where the curve is flat, go halfway, at most doubling.
         half = F.when(over, F.greatest((low + high) / 2, 2 * high - 1)).otherwise(F.least((low + high) / 2, 2 * low + 1))
-        moved = F.when((step > low) & (step < high), step).otherwise(half)
-        stay = F.col("done") | near
+        moved = F.when((step > low) & (step < high), step).otherwise(half) if steps < NEWTON_STEPS else (low + high) / 2
+        stay = F.col("done") | near | (moved == F.col("multiplier"))
         state = stored(next_state.select(
             "source_key", "source_size", "docs", "target", "most", "mean",
             F.when(stay, F.col("multiplier")).otherwise(moved).alias("multiplier"),

@@ -93,7 +93,8 @@ def write_token_files(docs: DataFrame, definition: str, end: int = END_TOKEN, na
 
     The table holds one row per segment of about a million tokens: its place (part, segment),
     its documents with their lengths, and the codes. A document is never split between
-    segments. Null texts are empty; rows without doc_id come first.
+    segments. Null texts are empty; rows without doc_id come first. Codes are stored as they are,
+    without compression over them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +123,21 @@ def write_token_files(docs: DataFrame, definition: str, end: int = END_TOKEN, na
             yield flush()
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(run, _SEGMENTS), name)
+    return stored(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(run, _SEGMENTS), name, "none")
+
+
+def segment_starts(files: DataFrame) -> DataFrame:
+    """Per segment its place, its tokens and how many tokens come before it (``first``).
+
+    Running totals over the parts, then inside each part: no step orders all segments at once.
+    """
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).withColumn(
+        "part_start", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0))
+    )
+    inside = F.coalesce(F.sum("n_tokens").over(before.partitionBy("part").orderBy("segment")), F.lit(0))
+    starts = files.select("part", "segment", "n_tokens", inside.alias("segment_start")).join(parts.drop("n"), "part")
+    return starts.select("part", "segment", "n_tokens", (F.col("part_start") + F.col("segment_start")).alias("first"))
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -142,17 +157,39 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(columns, types)], ["part", "segment", "doc_id", "inner", "n_tokens", "ids_crc32"]
                 )
 
-    # Running totals over the parts, then inside each part: no step orders all segments at once.
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).withColumn(
-        "part_start", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0))
-    )
-    inside = F.sum("n_tokens").over(before.partitionBy("part").orderBy("segment"))
-    starts = files.select("part", "segment", F.coalesce(inside, F.lit(0)).alias("segment_start")).join(parts.drop("n"), "part")
     return (
         files.mapInArrow(run, _READ)
-        .join(starts, ["part", "segment"])
-        .select("doc_id", (F.col("part_start") + F.col("segment_start") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
+        .join(segment_starts(files).drop("n_tokens"), ["part", "segment"])
+        .select("doc_id", (F.col("first") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
+    )
+
+
+def tokens_at(files: DataFrame, positions: DataFrame) -> DataFrame:
+    """Look tokens up in the files by their place among all tokens.
+
+    ``positions`` has a column ``position``, counted from 0; repeated ones count once. Returns
+    ``position`` and ``token`` for those that exist. Only segments that hold a wanted token are
+    opened, and in them no token but the wanted ones is decoded.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                codes = TokenCodes(batch["codes"][row].as_buffer().to_pybytes())
+                first, wanted = batch["first"][row].as_py(), batch["positions"][row].values
+                found = [codes[i - first] for i in wanted.to_pylist()]
+                yield pa.RecordBatch.from_arrays([wanted, pa.array(found, pa.int64())], ["position", "token"])
+
+    # Segments and positions meet on stretches of the token line, never all with all.
+    last = F.col("first") + F.col("n_tokens") - 1
+    stretches = F.sequence(F.expr(f"first div {SEGMENT_TOKENS}"), F.floor(last / SEGMENT_TOKENS))
+    segments = segment_starts(files).withColumn("stretch", F.explode(stretches))
+    wanted = positions.filter("position >= 0").select(F.col("position").cast("bigint")).distinct()
+    placed = wanted.withColumn("stretch", F.expr(f"position div {SEGMENT_TOKENS}")).join(segments, "stretch")
+    placed = placed.filter((F.col("position") >= F.col("first")) & (F.col("position") <= last))
+    # A list holds distinct places of one stretch in one segment, so its length is bounded.
+    lists = placed.groupBy("part", "segment", "first", "stretch").agg(F.collect_list("position").alias("positions"))
+    return files.select("part", "segment", "codes").join(lists, ["part", "segment"]).select("codes", "first", "positions").mapInArrow(
+        run, "position bigint, token bigint"
     )
 
 

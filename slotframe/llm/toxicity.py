@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from slotframe.llm.shared import stored
 
 SAMPLE_DOCS = 20_000  # labelled documents that the lexicon is learned from
-MAX_ENTRIES = 5_000
 MIN_DOCS = 4
 MIN_LOG_ODDS = 3.0
 PREFIXES = (4, 5, 6, 7)
 TOXIC_AT = 0.7
 
-# Letters of other alphabets that look like Latin ones.
-LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнгοανερτικυωχ", "aeopcyxijsdhkmtbhroavepticuwx"[:29]))
+# Letters of other alphabets that look like Latin ones. A capital goes with its small letter,
+# unless it looks like another one.
+LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнгοανερτικυωχ", "aeopcyxijsdhkmtbhroaveptikuwx"))
+LOOKALIKE_CAPITALS = dict(zip("ΝΥΒΖΗΜ", "nybzhm"))
 # Digits and signs written for letters inside words.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _INSIDE = re.compile(r"(?<=[^\W\d_])[013457@$!]+(?=[^\W\d_])|(?<![^\W_])[013457@$](?=[^\W\d_])")
@@ -48,6 +49,7 @@ def _folds() -> dict[int, str]:
             table[code] = plain
     for other, latin in LOOKALIKES.items():
         table[ord(other)] = table[ord(other.upper())] = latin
+    table.update({ord(other): latin for other, latin in LOOKALIKE_CAPITALS.items()})
     return table
 
 
@@ -92,7 +94,13 @@ def amount(automaton: ahocorasick.Automaton, folded: str) -> float:
         else:  # of entries with the same start, the heaviest counts
             start = end - length + 1
             hits[start] = max(hits.get(start, 0.0), weight)
-    total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in safe))
+    safe.sort(reverse=True)
+    total, covered = 0.0, 0
+    for at in sorted(hits):  # both lists in order of place: one pass, however many matches
+        while safe and safe[-1][0] <= at:
+            covered = max(covered, safe.pop()[1])
+        if at >= covered:
+            total += hits[at]
     return total / math.sqrt(1 + folded.count(" ") / 50)
 
 
@@ -140,6 +148,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] | None = None) -> L
     An entry is a word or word beginning with high log-odds among toxic documents; a longer one
     is dropped where a shorter one does as well. Phrases of an entry and its neighbour that are
     mostly in clean documents, and no more frequent among toxic ones, join the ``exceptions``.
+    The lexicon keeps all it learns; the size of the labelled sample bounds it.
     """
     rows = labelled.select("text", "toxic")
     totals = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
@@ -153,7 +162,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] | None = None) -> L
         return counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
     best = counted().filter(f"toxic >= {MIN_DOCS}").withColumn("odds", odds).filter(F.col("odds") >= MIN_LOG_ODDS)
-    entries = best.orderBy(F.desc(F.col("odds") * F.col("toxic")), "feature").limit(MAX_ENTRIES).collect()
+    entries = best.collect()
     kept: dict[str, float] = {}
     for row in sorted(entries, key=lambda r: (len(r["feature"].rstrip()), r["feature"])):
         word = row["feature"].rstrip()
@@ -161,7 +170,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] | None = None) -> L
         if row["odds"] > shorter + 0.7 or not shorter:
             kept[row["feature"] if row["feature"].rstrip()[1:] not in kept else word] = row["odds"]
     harmless = counted(Lexicon(kept)).filter(f"clean >= {MIN_DOCS} and clean > toxic").filter(odds <= 0)
-    phrases = [r["feature"] for r in harmless.orderBy(F.desc("clean"), "feature").limit(MAX_ENTRIES).collect()]
+    phrases = [r["feature"] for r in harmless.orderBy(F.desc("clean"), "feature").collect()]
     lexicon = Lexicon(kept, list(dict.fromkeys([*(exceptions or []), *phrases])))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -161,6 +162,18 @@ def test_exception_phrases_cancel_matches():
     assert toxicity.amount(found, toxicity.fold("the trash can")) == 0 < toxicity.amount(found, toxicity.fold("you tr4sh"))
 
 
+def test_thousands_of_matches_and_phrases_take_one_pass():
+    lexicon = toxicity.Lexicon({" trash ": 5.0}, ["trash can"])
+    text = toxicity.fold("trash can trash " * 50_000)
+    started = time.monotonic()
+    assert toxicity.amount(lexicon.automaton(), text) == pytest.approx(5.0 * 50_000 / math.sqrt(1 + text.count(" ") / 50))
+    assert time.monotonic() - started < 5
+
+
+def test_greek_letters_fold_to_the_latin_ones_they_look_like():
+    assert toxicity.fold("κit ΝΟΤ ν") == " kit not v "
+
+
 def test_harmless_phrases_are_learned_from_clean_documents(spark):
     """The made-up insult is also the name of a lamp."""
     rng = random.Random(12)
@@ -266,6 +279,18 @@ def test_token_files_hold_all_documents_in_order(docs, texts):
         at += len(ids) // 4
 
 
+def test_stored_tokens_are_looked_up_by_position(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(tokenfile, "SEGMENT_TOKENS", 1000)
+    definition = packing.read_definition(tokenfile.TOKENIZER)
+    encoder = TextEncoder(definition)
+    ids = np.concatenate([np.append(np.frombuffer(encoder.encode(texts[i] or ""), "<u4"), 1) for i in sorted(texts)])
+    files = tokenfile.write_token_files(docs, definition)
+    wanted = [*range(0, len(ids), 7), len(ids) - 1, 7, -1, len(ids), None]
+    got = tokenfile.tokens_at(files, spark.createDataFrame([(i,) for i in wanted], "position bigint")).collect()
+    assert files.count() > 3
+    assert sorted(map(tuple, got)) == [(i, ids[i]) for i in sorted({i for i in wanted if i is not None and 0 <= i < len(ids)})]
+
+
 def test_secrets_match_plain_patterns_and_are_masked(spark):
     key = "k9Xv2LqT7bWz4RmN8cYp1GhD5sFj3AeU"
     rows = [
@@ -351,6 +376,16 @@ def test_mix_meets_its_targets(spark):
     assert sorted(got) == sorted(mixing.mix(docs.repartition(7)).collect())
 
 
+def test_mix_meets_its_targets_by_halving_alone(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "NEWTON_STEPS", 0)
+    sizes = spark.createDataFrame([("=a", "a", s) for s in (1, 5, 9, 2000)] + [("=b", "b", 3), ("=b", "b", 700)], "source_key string, source string, size bigint")
+    for r in mixing.balance(sizes, mixing.source_targets(sizes)).collect():
+        own = {"=a": (1, 5, 9, 2000), "=b": (3, 700)}[r["source_key"]]
+        mean = sum(own) / len(own)
+        taken = sum(s * 3 / (1 + 2 * math.exp(-min(max(r["multiplier"] * s / mean, -500), 500))) for s in own)
+        assert taken == pytest.approx(r["target"], rel=2e-4)
+
+
 def test_rows_with_null_or_repeated_ids_count_one_by_one(spark):
     """Stages neither lose such rows nor multiply them."""
     words = "river stone cloud table window garden paper music"
