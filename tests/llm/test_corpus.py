@@ -5,11 +5,14 @@ All texts, credentials and insults below are made up for these tests.
 
 from __future__ import annotations
 
+import ast
 import collections
 import hashlib
 import math
+import pathlib
 import random
 import re
+import sysconfig
 import time
 import zlib
 
@@ -326,6 +329,37 @@ def test_ordinary_strings_do_not_hide_random_ones(spark):
         assert sum(found[i]["n_random"] for i in range(keys, 4 * keys)) <= 0.01 * keys
 
 
+def test_false_alarms_stay_rare_at_every_length(spark):
+    """Ordinary names from the standard library, and made-up random keys, by length."""
+    names = set()
+    for path in sorted(pathlib.Path(sysconfig.get_paths()["stdlib"]).glob("*.py")) + sorted(pathlib.Path(ast.__file__).parent.glob("*/*.py")):
+        if "site-packages" not in path.parts:
+            names.update(re.findall(r"\b[A-Za-z][A-Za-z_]{19,}\b", path.read_text("utf8", "ignore")))
+    rng = random.Random(13)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = {"".join(rng.choices(letters, k=k)) for k in range(20, 60) for _ in range(50)}
+    texts = sorted(names) + sorted(keys)
+    found = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    for low, high, missed in ((20, 24, 0.08), (24, 28, 0.03), (28, 99, 0.02)):
+        flagged = {kind: [found[i]["n_random"] for i, t in enumerate(texts) if t in kind_of and low <= len(t) < high] for kind, kind_of in (("name", names), ("key", keys))}
+        assert len(flagged["name"]) > 300 and np.mean(flagged["name"]) < 0.01
+        assert np.mean(flagged["key"]) > 1 - missed
+
+
+def test_many_and_overlapping_secrets_in_one_text(spark, monkeypatch):
+    """Made-up keys; small parts change nothing."""
+    rng = random.Random(14)
+    hashes = [f"{rng.getrandbits(160):040x}" for _ in range(700)]
+    text = "é " + " é ".join(hashes) + " token=AKIAABCDEFGHIJKL12 end"
+    docs = spark.createDataFrame([(0, text), (1, hashes[0]), (2, "x " + hashes[1])], "doc_id bigint, text string")
+    for size in (secrets.FOLD, 3):
+        monkeypatch.setattr(secrets, "FOLD", size)
+        assert by_id(secrets.find_secrets(docs))[0]["n_hex"] == 700
+        masked = by_id(secrets.redact_secrets(docs))
+        assert masked[0]["text"] == "é " + " é ".join(["[secret]"] * 700) + " [secret] end"
+        assert (masked[1]["text"], masked[2]["text"]) == ("[secret]", "x [secret]")
+
+
 def test_keys_of_letters_alone_are_found(spark):
     """Made-up keys without a digit, among long words and long numbers."""
     rng = random.Random(11)
