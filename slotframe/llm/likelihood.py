@@ -26,6 +26,7 @@ DISCOUNT = 0.75  # taken from each word's count and given to new words
 FREQUENT = 1 << 17  # words with at least this share of all tokens are at most as many
 ESTIMATES = 2
 BLOCK_WORDS = 100_000
+WINDOW = 1 << 14  # bytes of a long word whose pieces are looked up at a time
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,6 +56,11 @@ class HashTable:
         return found
 
 
+def _log_add(a: float, b: float) -> float:
+    """Log of the sum of two numbers given as logs, of which at most one is minus infinity."""
+    return a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
+
+
 class Lattice:
     """Pieces of UTF-8 with log-probabilities; a leading space marks the start of a word.
 
@@ -101,6 +107,48 @@ class Lattice:
         totals = np.where(self.starting, counts[self.starting].sum(), counts[~self.starting].sum())
         self.scores = np.log(counts / totals)
 
+    def _arcs(self, codes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of all pieces that begin in one window of a word, by start."""
+        starts, ends, pieces = [], [], []
+        hashes = np.zeros(min(WINDOW, len(codes) - first), np.uint64)
+        for size in range(1, max(self.tables) + 1):
+            hashes = hashes[: len(codes) - first - size + 1]
+            hashes = hashes * _MULTIPLIER + codes[first + size - 1: first + size - 1 + len(hashes)]
+            if not len(hashes):
+                break
+            if size in self.tables:
+                table, numbers = self.tables[size]
+                at = table.find(hashes)
+                hit = np.flatnonzero(at >= 0)
+                starts.append(hit + first)
+                ends.append(hit + first + size)
+                pieces.append(numbers[at[hit]])
+        order = np.argsort(np.concatenate(starts), kind="stable")
+        return np.concatenate(starts)[order], np.concatenate(ends)[order], np.concatenate(pieces)[order]
+
+    def run_one(self, word: bytes, expect: np.ndarray | None = None) -> float:
+        """``run`` for a single word, in time and memory proportional to its length."""
+        codes = _BYTE_CODES[np.frombuffer(b" " + word, np.uint8)]
+        n, windows = len(codes), range(0, len(codes), WINDOW)
+        forward = [-math.inf] * (n + 1)
+        forward[0] = 0.0
+        for first in windows:
+            starts, ends, pieces = self._arcs(codes, first)
+            for start, end, score in zip(starts.tolist(), ends.tolist(), self.scores[pieces].tolist()):
+                forward[end] = _log_add(forward[end], forward[start] + score)
+        if expect is not None:
+            backward = [-math.inf] * (n + 1)
+            backward[n] = 0.0
+            for first in reversed(windows):
+                starts, ends, pieces = self._arcs(codes, first)
+                onward = []
+                for start, end, score in zip(starts[::-1].tolist(), ends[::-1].tolist(), self.scores[pieces[::-1]].tolist()):
+                    onward.append(forward[start] + score + backward[end] - forward[n])
+                    backward[start] = _log_add(backward[start], score + backward[end])
+                np.add.at(expect, pieces[::-1], np.exp(onward))
+            expect[-1] += 1
+        return forward[n] + self.scores[-1]
+
     def run(self, words: list[bytes], expect: np.ndarray | None = None) -> np.ndarray:
         """Natural log-probability of each word; adds expected piece counts to ``expect``."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
@@ -110,6 +158,9 @@ class Lattice:
         for a, b in zip(edges[:-1], edges[1:]):
             rows = order[a:b]
             n = int(sizes[rows[0]])
+            if len(rows) < n // 2:  # array steps over so few words cost more than they save
+                result[rows] = [self.run_one(words[i], expect) for i in rows]
+                continue
             letters = np.frombuffer(b"".join([b" " + words[i] for i in rows]), np.uint8).reshape(-1, n)
             codes = np.ascontiguousarray(_BYTE_CODES[letters].T)
             forward = np.full((n + 1, len(rows)), -np.inf)

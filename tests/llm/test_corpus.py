@@ -219,6 +219,39 @@ def test_lattice_sums_over_all_paths():
     assert expected[-1] == 1 and expected[[0, 1, 5]].sum() == pytest.approx(1)
 
 
+def test_text_scores_match_a_sum_over_every_segmentation(spark, monkeypatch):
+    kept, learn = [], likelihood.learn_pieces
+    monkeypatch.setattr(likelihood, "learn_pieces", lambda *args: kept.append(learn(*args)) or kept[-1])
+    texts = {1: "the river the stone", 2: "stone river ende", 3: "the unseen word", 4: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = by_id(likelihood.score_texts(docs, docs["doc_id"] < 3, tokenizer_path(likelihood.VOCABULARY)))
+    lattice = kept[0]
+    chance = dict(zip(lattice.pieces, np.exp(lattice.scores)))
+
+    def spelled(rest):
+        return sum(chance.get(rest[:k], 0) * spelled(rest[k:]) for k in range(1, len(rest) + 1)) if rest else math.exp(lattice.scores[-1])
+
+    counts = collections.Counter(w for i in (1, 2) for w in texts[i].split())
+    total, new = sum(counts.values()) + 2, likelihood.DISCOUNT * len(counts) + 1
+    for i, text in texts.items():
+        words = [(max(counts[w] - likelihood.DISCOUNT, 0) + new * spelled(f" {w}".encode())) / (total + 2) for w in text.split()]
+        assert got[i]["score"] == pytest.approx(sum(map(math.log10, [*words, 3 / (total + 2)])), rel=1e-5)
+
+
+def test_long_words_are_summed_like_short_ones(monkeypatch):
+    lattice = likelihood.Lattice.from_vocabulary(tokenizer_path(likelihood.VOCABULARY))
+    rng = random.Random(15)
+    words = [bytes(rng.choices(b"etaoinshr", k=k)) for k in (1, 4, 12) for _ in range(40)]
+    together, one_by_one = np.zeros(len(lattice.pieces) + 1), np.zeros(len(lattice.pieces) + 1)
+    monkeypatch.setattr(likelihood, "WINDOW", 5)
+    assert lattice.run(words, together) == pytest.approx([lattice.run_one(w, one_by_one) for w in words])
+    assert together == pytest.approx(one_by_one)
+    monkeypatch.undo()
+    started = time.monotonic()
+    assert lattice.run([bytes(rng.choices(b"etaoinshr", k=1_000_000))], together)[0] < -1e5
+    assert time.monotonic() - started < 30
+
+
 @pytest.mark.parametrize("name", [packing.TOKENIZER, tokenfile.TOKENIZER])
 def test_encoder_equals_the_tokenizer(name, texts):
     encoder = TextEncoder(packing.read_definition(name))
