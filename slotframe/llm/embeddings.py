@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotframe.llm.shared import Forest, _splitmix, block_pairs, components, stored, whole_groups
+from slotframe.llm.shared import Forest, _splitmix, components, part_counts, split_blocks, stored, whole_groups
 
 MIN_COSINE = 0.98
 TABLES = 8
@@ -62,28 +62,27 @@ def bucket_codes(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
     return np.stack(out, axis=1)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in double precision, scaled to length one."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares finite
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _place(tables: int):
-    """One row per vector and bucket; a bucket belongs to one label and one vector length."""
+    """One narrow row per vector and bucket; a bucket belongs to one label and one vector length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["embedding"].value_lengths().to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                vectors = part["embedding"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
-                unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares finite
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                codes = bucket_codes(unit, tables).astype(np.uint64)
+                vectors = part["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                codes = bucket_codes(_unit(vectors), tables).astype(np.uint64)
                 label = _splitmix(part["label"].cast(pa.int64()).to_numpy().view(np.uint64) + np.uint64(int(size) << 40))
-                codes = np.sort(_splitmix(codes ^ label[:, None]).view(np.int64), axis=1)
-                n, m = codes.shape
-                at = np.repeat(np.arange(n), m)
-                lists = pa.ListArray.from_arrays(np.arange(0, n * m + 1, m, dtype=np.int32), pa.array(codes.ravel()))
-                raw = pa.array([v.tobytes() for v in unit], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes.ravel()), part["item"].take(pa.array(at)), part["copies"].take(pa.array(at)), lists.take(pa.array(at)), raw.take(pa.array(at))],
-                    ["bucket", "item", "copies", "buckets", "unit"],
-                )
+                codes = _splitmix(codes ^ label[:, None]).view(np.int64)
+                items = np.repeat(part["item"].to_numpy(), codes.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(codes.ravel())], ["item", "bucket"])
 
     return run
 
@@ -95,11 +94,16 @@ def _link(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in whole_groups(batches, ["bucket", "low", "high"], 8192):
             bucket, item, copies, part, low, high = (table[c].to_numpy() for c in ("bucket", "item", "copies", "part", "low", "high"))
-            buckets = np.stack(table["buckets"].to_numpy())
-            raw = table["unit"].to_pylist()
+            lists = pa.concat_arrays(table["buckets"].chunks)
+            counts = lists.value_lengths().to_numpy()
+            buckets = np.zeros((len(table), counts.max()), np.int64)  # in order, so filling comes after all shared ones
+            buckets[np.arange(counts.max()) < counts[:, None]] = lists.flatten().to_numpy()
+            vectors = pa.concat_arrays(table["embedding"].chunks)
+            ends = np.concatenate(([0], np.cumsum(vectors.value_lengths().to_numpy(), dtype=np.int64)))
+            values = vectors.flatten().to_numpy(zero_copy_only=False)
             links, forest = np.zeros(len(table), np.int64), Forest()
             for a, b in zip(edges[:-1], edges[1:]):
-                units = np.frombuffer(b"".join(raw[a:b]), np.float64).reshape(b - a, -1)
+                units = _unit(values[ends[a]: ends[b]].reshape(b - a, -1))
                 left = np.flatnonzero(part[a:b] == low[a])
                 right = np.flatnonzero(part[a:b] == high[a])
                 for i in range(0, len(left), 256):
@@ -142,8 +146,12 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE, tables: int =
     rows = embeddings.select("vec_id", "label", "embedding")
     distinct = rows.filter(valid & F.col("vec_id").isNotNull()).groupBy("label", "embedding").agg(F.min("vec_id").alias("item"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-vectors")
-    placed = distinct.mapInArrow(_place(tables), "bucket bigint, item bigint, copies bigint, buckets array<bigint>, unit binary")
-    blocks = block_pairs(placed, "bucket", "item", BLOCK_ROWS).repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    # Buckets are counted on narrow rows; vectors then go only to buckets that they share.
+    placed = stored(distinct.select("item", "label", "embedding").mapInArrow(_place(tables), "item bigint, bucket bigint"), "vector-buckets")
+    met = placed.join(part_counts(placed, "bucket", BLOCK_ROWS), "bucket")
+    shared = met.groupBy("item").agg(F.array_sort(F.collect_set(F.struct("bucket", "_parts"))).alias("met"))
+    spread = distinct.join(shared, "item").select("item", "copies", "embedding", F.col("met.bucket").alias("buckets"), F.inline("met"))
+    blocks = split_blocks(spread, "item").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
     found = stored(blocks.mapInArrow(_link(least), "item bigint, links bigint, root bigint"), "vector-links")
     links = found.groupBy("item").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("item").alias("a"), F.col("root").alias("b")))

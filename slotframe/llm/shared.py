@@ -129,9 +129,18 @@ def block_pairs(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
     its own, so no task needs a whole hot key and no pair is missed. Adds ``part``,
     ``low`` and ``high``: a block (key, low, high) compares part low with part high.
     """
+    return split_blocks(rows.join(part_counts(rows, key, size), key), member)
+
+
+def part_counts(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Each key with more than one row, and in how many parts (``_parts``) its rows are compared."""
     counts = rows.groupBy(key).agg(F.count("*").alias("_n")).filter("_n > 1")
-    parts = counts.select(key, F.ceil(F.col("_n") / size).cast("int").alias("_parts"))
-    split = rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64(member), F.col("_parts")).cast("int"))
+    return counts.select(key, F.ceil(F.col("_n") / size).cast("int").alias("_parts"))
+
+
+def split_blocks(rows: DataFrame, member: str) -> DataFrame:
+    """Deal rows that know their key's ``_parts`` to the blocks of ``block_pairs``."""
+    split = rows.withColumn("part", F.pmod(F.xxhash64(member), F.col("_parts")).cast("int"))
     return (
         split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
         .withColumn("low", F.least("part", "_other"))
