@@ -45,7 +45,7 @@ ALPHABETS = {  # the first that matches holds
 }
 # Most evidence against chance that a string may show, by its least length. Limits keep false alarms
 # under one in a hundred among ordinary strings, here 78,000 names, paths and words of 20 characters
-# and more from the sources of Python's standard library; the last one is that of random strings
+# and more from the sources of Python's standard library, encoded data aside; the last one is that of random strings
 # themselves, of which one in 300 is above it.
 LIMITS = {20: 11.0, 24: 16.0, 28: 20.0}
 _SPAN = "struct<start:int,kind:int,end:int,text:string>"
