@@ -7,7 +7,11 @@ import re
 
 import pytest
 
+from slotframe import settings
+from slotframe.operators import slots
 from slotframe.plans import jobs
+from slotframe.sinks.timetable_files import file_timetables
+from slotframe.sources.tables import read_bookings, read_view_templates
 
 CORE = [
     "booking_slots", "slot_conflicts", "entity_totals", "all_timetables", "holiday_calendar",
@@ -46,3 +50,10 @@ def test_bookings_scan_is_pruned_and_filtered(spark, small_dir):
 def test_holiday_dates_are_broadcast_to_the_grid(spark, small_dir):
     plan = _plan(jobs.staff_timetable(spark, small_dir))
     assert "BroadcastHashJoin" in plan
+
+
+def test_timetable_files_join_nothing_but_footers(spark, small_dir):
+    """Rows of packed files look few, so a join on them might gather them all on the driver."""
+    specs = slots.view_specs(read_view_templates(spark, small_dir), settings.DEFAULT_VIEWS)
+    files = file_timetables(read_bookings(spark, small_dir), specs, jobs._days(spark, small_dir), settings.TimetableSettings())
+    assert len(re.findall(r"Join \[", _plan(files))) == 1
