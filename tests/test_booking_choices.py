@@ -218,6 +218,37 @@ def test_rules_and_the_bookings_that_break_them(spark):
     assert {tuple(r) for r in broken} == {("Module", "Weekday", "f", n) for n in range(40, 201, 40)}
 
 
+def test_parts_of_the_bookings_rule_out_candidates_and_lose_no_rule(spark, monkeypatch):
+    """Columns of many values, nulls among them, in small chunks, against a count of every candidate."""
+    monkeypatch.setattr(rules, "CHUNK_ROWS", 50)
+    rng, columns = random.Random(3), ("Staff", "Venue", "Module", "Gp")
+    rows = []
+    for n in range(3000):
+        staff, venue = rng.randrange(400), rng.choice([0, rng.randrange(300)])
+        module = None if n % 11 == 0 else staff // 2 if n % 30 else n
+        rows.append(("f", n, staff, venue, module, (staff + venue) % 5 if n % 25 else None))
+    coded = rules.coded_columns(spark.createDataFrame(rows, "source string, row_no bigint, Staff int, Venue int, Module int, Gp int"), columns)
+    deciding = [*((a,) for a in columns), *itertools.combinations(columns, 2)]
+    candidates = [rules.Candidate(d, b) for d in deciding for b in columns if b not in d]
+    want = {}
+    for c in candidates:
+        at = [2 + columns.index(name) for name in (*c.deciding, c.decided)]
+        seen = collections.defaultdict(collections.Counter)
+        for row in rows:
+            *given, value = (row[i] for i in at)
+            if None not in (*given, value):
+                seen[tuple(given)][value] += 1
+        again = [found for found in seen.values() if found.total() > 1]
+        bookings, kept = sum(found.total() for found in again), sum(max(found.values()) for found in again)
+        if bookings and kept * 100 >= bookings * 95:
+            want[c] = (bookings, kept)
+    left = rules._possible(coded, candidates, columns, 95)
+    assert set(want) <= set(left) and len(left) < len(candidates) / 2
+    single = {(c.deciding[0], c.decided) for c in want if len(c.deciding) == 1}
+    want = {c: n for c, n in want.items() if len(c.deciding) == 1 or not any((a, c.decided) in single for a in c.deciding)}
+    assert any(len(c.deciding) == 2 for c in want) and rules.find_rules(coded, columns) == want
+
+
 # Files -----------------------------------------------------------------------------------
 
 
