@@ -57,3 +57,12 @@ def test_timetable_files_join_nothing_but_footers(spark, small_dir):
     specs = slots.view_specs(read_view_templates(spark, small_dir), settings.DEFAULT_VIEWS)
     files = file_timetables(read_bookings(spark, small_dir), specs, jobs._days(spark, small_dir), settings.TimetableSettings())
     assert len(re.findall(r"Join \[", _plan(files))) == 1
+
+
+@pytest.mark.parametrize("name", ["drop_footer", "entity_totals"])
+def test_bookings_stay_in_place_when_footers_go(spark, small_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(getattr(jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
