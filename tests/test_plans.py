@@ -66,3 +66,8 @@ def test_bookings_stay_in_place_when_footers_go(spark, small_dir, name):
         assert "SortMergeJoin" not in _plan(getattr(jobs, name)(spark, small_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_wide_grids_build_the_timetable_once(spark, small_dir):
+    """Headers come from the same pass as the cells."""
+    assert "Union" not in _plan(jobs.staff_timetable_wide(spark, small_dir))
