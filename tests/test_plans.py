@@ -71,3 +71,13 @@ def test_bookings_stay_in_place_when_footers_go(spark, small_dir, name):
 def test_wide_grids_build_the_timetable_once(spark, small_dir):
     """Headers come from the same pass as the cells."""
     assert "Union" not in _plan(jobs.staff_timetable_wide(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["slot_conflicts"])
+def test_winners_are_complete_where_they_are_found(spark, small_dir, name):
+    """Bookings meet their slot once; nothing is joined back to them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not re.search(r"SortMergeJoin \[(source|view|entity)", _plan(getattr(jobs, name)(spark, small_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
