@@ -300,27 +300,25 @@ def booked_cells(slots: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def status_counts(slots: DataFrame, totals: DataFrame, days: DataFrame) -> DataFrame:
+def status_counts(slots: DataFrame, days: DataFrame) -> DataFrame:
     """Cells per view, entity and status, as the dense timetable would count them.
 
     Every entity has two cells per grid day; masked days are public holidays for all, the
-    booked cells are counted from the winners, and the rest are empty.
+    booked cells are counted from the winners in one pass over them, and the rest are empty.
     """
     grid = days.agg(
         (F.count(F.lit(1)) * 2).alias("slots"),
         (F.count(F.when(F.col("_masked"), 1)) * 2).alias("masked"),
     ).select(F.struct("slots", "masked")).scalar()
-    booked = booked_cells(slots, days).groupBy("view", "entity").agg(F.count(F.lit(1)).alias("_booked"))
-    per_entity = totals.select("view", "entity").join(booked, ["view", "entity"], "left").select(
-        "view", "entity", F.coalesce(F.col("_booked"), F.lit(0)).alias("booked"),
-        grid["slots"].alias("slots"), grid["masked"].alias("masked"),
+    shown = slots.join(F.broadcast(days.where(~F.col("_masked")).select("date", F.lit(1).alias("_shown"))), "date", "left")
+    return shown.groupBy("view", "entity").agg(F.count("_shown").alias("booked")).select(
+        "view", "entity", "booked", grid["slots"].alias("slots"), grid["masked"].alias("masked")
     )
-    return per_entity
 
 
-def status_summary_from_slots(slots: DataFrame, totals: DataFrame, days: DataFrame) -> DataFrame:
+def status_summary_from_slots(slots: DataFrame, days: DataFrame) -> DataFrame:
     """``status_summary`` computed from winners and grid days."""
-    counts = status_counts(slots, totals, days)
+    counts = status_counts(slots, days)
     statuses = F.explode(F.array(
         F.struct(F.lit(settings.STATUS_PUBLIC_HOLIDAY).alias("status"), F.col("masked").alias("cells")),
         F.struct(F.lit(settings.STATUS_BOOKING).alias("status"), F.col("booked").alias("cells")),
@@ -336,9 +334,9 @@ def status_summary_from_slots(slots: DataFrame, totals: DataFrame, days: DataFra
     )
 
 
-def utilisation_from_slots(slots: DataFrame, totals: DataFrame, days: DataFrame) -> DataFrame:
+def utilisation_from_slots(slots: DataFrame, days: DataFrame) -> DataFrame:
     """``entity_utilisation`` computed from winners and grid days."""
-    counts = status_counts(slots, totals, days)
+    counts = status_counts(slots, days)
     working = (F.col("slots") - F.col("masked")).cast("bigint")
     return counts.select(
         "view", "entity", working.alias("working"), F.col("booked").cast("bigint").alias("booked"),
