@@ -73,7 +73,7 @@ def test_wide_grids_build_the_timetable_once(spark, small_dir):
     assert "Union" not in _plan(jobs.staff_timetable_wide(spark, small_dir))
 
 
-@pytest.mark.parametrize("name", ["slot_conflicts", "all_timetables", "status_summary", "entity_utilisation", "free_slots"])
+@pytest.mark.parametrize("name", ["slot_conflicts", "all_timetables", "status_summary", "entity_utilisation", "free_slots", "booking_slots"])
 def test_winners_are_complete_where_they_are_found(spark, small_dir, name):
     """Bookings meet their slot once; nothing is joined back to them."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
