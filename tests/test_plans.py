@@ -73,6 +73,12 @@ def test_wide_grids_build_the_timetable_once(spark, small_dir):
     assert "Union" not in _plan(jobs.staff_timetable_wide(spark, small_dir))
 
 
+def test_wide_grids_move_only_what_entities_do_not_share(spark, small_dir):
+    """Empty and masked cells go to their page once a line, and no cell is sorted to find its page."""
+    plan = _plan(jobs.venue_timetable_wide(spark, small_dir))
+    assert re.search(r"ShuffledHashJoin \[view", plan) and re.search(r"own#\d+ OR \(_place#\d+ = 0\)", plan)
+
+
 @pytest.mark.parametrize("name", ["slot_conflicts", "all_timetables", "status_summary", "entity_utilisation", "free_slots", "booking_slots"])
 def test_winners_are_complete_where_they_are_found(spark, small_dir, name):
     """Bookings meet their slot once; nothing is joined back to them."""
