@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from slotframe import settings
 from slotframe.functions import scalars
 from slotframe.operators.slots import SLOT_KEY, ViewSpec
+from slotframe.operators.spread import spread
 
 CELL_SCHEMA = T.StructType([
     T.StructField("view", T.StringType()),
@@ -198,15 +199,17 @@ def grid_days(spark: SparkSession, holiday_dates: DataFrame, params: settings.Ti
 
 def entity_timetables(slots: DataFrame, specs: Sequence[ViewSpec], params: settings.TimetableSettings) -> DataFrame:
     """One row per entity: its totals, and as ``booked`` its winners inside the grid, at most one
-    per grid session."""
+    per grid session. Slots that carry the ``month`` by which they lie together are gathered by month
+    where they are, and only then moved to their entity."""
     first, last = params.calendar_start, params.last_grid_date
     winner = F.struct(session_number(first).alias("number"), "detail", "hours", "students")
     sums, finish = total_columns(specs)
-    return (
-        slots.groupBy("view", "entity")
-        .agg(*sums, F.collect_list(F.when(F.col("date").between(F.lit(first), F.lit(last)), winner)).alias("booked"))
-        .select("view", "entity", *finish, "booked")
-    )
+    booked = F.collect_list(F.when(F.col("date").between(F.lit(first), F.lit(last)), winner)).alias("booked")
+    if "month" not in slots.columns:
+        return slots.groupBy("view", "entity").agg(*sums, booked).select("view", "entity", *finish, "booked")
+    months = slots.groupBy("view", "entity", "month").agg(*sums, booked)
+    whole = [F.sum("_hours").alias("_hours"), F.sum("_students").alias("_students"), F.flatten(F.collect_list("booked")).alias("booked")]
+    return spread(months, "view", "entity").groupBy("view", "entity").agg(*whole).select("view", "entity", *finish, "booked")
 
 
 def dense_cells(entities: DataFrame, days: DataFrame, params: settings.TimetableSettings, keys: Sequence[str] = ()) -> DataFrame:
